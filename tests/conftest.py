@@ -1,25 +1,14 @@
-"""Shared fixtures: one local Spark session and DuckDB comparisons over the test tables."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
+from support import data_dir
 
 from ridgeline.session import ensure_checkpoint_dir, local_session
 
-TABLES = (
-    "posts friend_lists catalog_items ratings readings media descriptors clips samples members bookings "
-    "decisions documents pages embeddings events part orders lineitem customer"
-).split()
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -38,39 +27,6 @@ def medium():
     return data_dir("sf0.01")
 
 
-def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        p = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
-def _norm(v, digits):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of(df, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(base_dir, sql, digits=6):
-    return sorted((tuple(_norm(v, digits) for v in r) for r in duck(base_dir).execute(sql).fetchall()), key=repr)
-
-
-def assert_matches_sql(df, base_dir, sql, digits=6):
-    got = rows_of(df, digits)
-    want = sql_rows(base_dir, sql, digits)
-    assert len(got) == len(want), (len(got), len(want))
-    for g, w in zip(got, want):
-        assert g == w, (g, w)
+@pytest.fixture(scope="session")
+def odd():
+    return data_dir("odd")

@@ -1,4 +1,4 @@
-from conftest import assert_matches_sql, rows_of
+from support import assert_matches_sql, rows_of
 
 from ridgeline.plans import posts as P
 
@@ -22,7 +22,7 @@ def test_tfidf_matches_sql(spark, medium):
 
 
 def test_distinct_terms_within_tolerance(spark, medium):
-    from conftest import sql_rows
+    from support import sql_rows
     got = dict((r[0], r[1]) for r in rows_of(P.distinct_terms_per_day(spark, medium)))
     want = dict((r[0], r[1]) for r in sql_rows(medium, P.DISTINCT_TERMS_PER_DAY_SQL))
     assert got.keys() == want.keys()

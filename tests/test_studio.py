@@ -1,5 +1,5 @@
 import pytest
-from conftest import assert_matches_sql
+from support import assert_matches_sql
 
 from ridgeline.plans import studio as S
 
