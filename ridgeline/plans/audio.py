@@ -170,7 +170,8 @@ FROM tt LEFT JOIN best USING (clip_id)"""
 
 def features(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per clip with samples: clip_id, file_name, label, sample_rate, crossing_rate, lpc1, rms."""
-    s = samples(spark, base_dir)
+    # three features read the cleaned samples; a reliable checkpoint deduplicates them once
+    s = samples(spark, base_dir).checkpoint()
     zc = sg.zero_crossings(s).select("clip_id", F.col("rate").alias("crossing_rate"))
     lpc = sg.autocorrelation(s, 1).where("lag = 1").select("clip_id", F.col("rn").alias("lpc1"))
     rms = sg.frame_energy(s).select("clip_id", "rms")

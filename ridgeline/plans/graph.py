@@ -40,7 +40,10 @@ FROM e
 def mutual_friends(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each pair of friends, the sorted list of their common friends; also written as text lines."""
     out = run_folder(spark, "mutual_friends", out_dir)
-    g.common_friends(edges(spark, base_dir)).write.mode("overwrite").parquet(f"{out}/pairs")
+    # the edge table feeds several branches (degrees, pivots, adjacency), so it is written
+    # once and read back instead of re-deriving it from the adjacency lines in each branch
+    edges(spark, base_dir).write.mode("overwrite").parquet(f"{out}/edges")
+    g.common_friends(spark.read.parquet(f"{out}/edges")).write.mode("overwrite").parquet(f"{out}/pairs")
     result = spark.read.parquet(f"{out}/pairs")
     result.select(
         F.concat_ws("\t", F.concat_ws(",", "user_a", "user_b"), F.array_join(F.col("common").cast("array<string>"), ","))
