@@ -43,7 +43,10 @@ def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1
     term are left out. IDF counts the distinct documents of the training rows.
     """
     tf = tx.term_frequencies(term_rows.join(rows.select(id_col).distinct(), id_col, "left_semi"), id_col)
-    idf = tx.idf_table(tf, id_col)
+    # the counts feed the IDF, the weights, the vocabulary and every class sum; a reliable
+    # checkpoint computes them once and cuts the lineage back to the raw documents
+    tf = tf.checkpoint()
+    idf = tx.idf_table(tf, id_col).checkpoint()
     weights = tx.tfidf(tf, idf, id_col)
     docs = weights.select(id_col).distinct()
     train = rows.join(docs, id_col, "left_semi")
