@@ -1,10 +1,10 @@
 """Jobs over the post stream: clean ingestion, sliding-window word counts and trends, training
 capture by hashtag, tagged-post capture, and streaming topic ratings.
 
-Redeliveries share a post_id and are dropped by keyed streaming state. Windowed counts
-keep 36 hours of windows open for late posts; once a table has been read to its end,
-windows the watermark has not closed are read from the state store, so the final
-result counts every post once.
+Redeliveries share a post_id and are dropped by keyed streaming state bounded by the
+36-hour late limit. Windowed counts are kept as per-slot partials appended per batch,
+so late posts only add partials and no per-window state is held; windows are sums of
+three slots.
 """
 
 from __future__ import annotations
@@ -63,38 +63,118 @@ WHERE text IS NOT NULL AND regexp_matches(text, '[^\\s\\x{0B}\\x{1C}-\\x{1F}\\x{
 """
 
 
-def window_counts(posts: DataFrame, late: str = LATE_LIMIT) -> DataFrame:
-    """Streaming counts of space tokens per sliding window: window, word, count (append mode)."""
-    deduped = posts.withWatermark("ts", late).dropDuplicates(["post_id", "ts"])
-    return deduped.select("ts", F.explode(tf.space_tokens("text")).alias("word")).groupBy(
-        F.window("ts", WINDOW, SLIDE), "word"
-    ).agg(F.count(F.lit(1)).alias("n"))
+SLOT_SECONDS = 2
+SLOTS_PER_WINDOW = 3
+LATE_SECONDS = 36 * 3600
+PARTIAL_SCHEMA = T.StructType([
+    T.StructField("slot", T.LongType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
+    T.StructField("day", T.LongType()),
+])
+
+
+def deduplicated_posts(posts: DataFrame, late: str = LATE_LIMIT) -> DataFrame:
+    """Posts with redeliveries dropped; the watermark bounds the deduplication state to the late limit."""
+    return posts.withWatermark("ts", late).dropDuplicates(["post_id", "ts"])
 
 
-def _flat(counts: DataFrame) -> DataFrame:
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "word", "n")
+def slot_partials(posts: DataFrame) -> DataFrame:
+    """slot, word, n, hour: token counts per 2-second slot of a batch of posts.
 
+    Sliding windows are sums of three consecutive slots, so partial counts never need
+    to be kept per window: late posts just add partials for their own slots.
+    """
+    slot = F.floor(F.unix_micros("ts") / (SLOT_SECONDS * 1_000_000)).cast("bigint")
+    return posts.select(slot.alias("slot"), F.explode(tf.space_tokens("text")).alias("word")).groupBy("slot", "word").agg(
+        F.count(F.lit(1)).alias("n")
+    ).withColumn("day", F.floor(F.col("slot") * SLOT_SECONDS / 86400).cast("bigint"))
 
-def _open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    state = runner.open_state(spark, checkpoint, "stateStoreSave")
-    if state is None:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return state.select(
-        F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
-        F.col("key.word").alias("word"),
-        # the value holds the count's aggregation buffer, its only field
-        F.col("value").getField(state.schema["value"].dataType.fieldNames()[0]).alias("n"),
+
+def windows_from_partials(partials: DataFrame) -> DataFrame:
+    """window_start, window_end, word, n: each slot's counts added to the three windows that hold it."""
+    w = partials.select(
+        F.explode(F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), F.col("slot"))).alias("w"), "word", "n"
+    ).groupBy("w", "word").agg(F.sum("n").alias("n"))
+    start = F.timestamp_seconds(F.col("w") * SLOT_SECONDS)
+    return w.select(
+        start.alias("window_start"), (start + F.make_interval(secs=F.lit(SLOT_SECONDS * SLOTS_PER_WINDOW))).alias("window_end"),
+        "word", F.col("n").cast("bigint").alias("n"),
     )
 
 
+def _read_partials(spark: SparkSession, out: str, lo_slot: int | None = None, hi_slot: int | None = None) -> DataFrame:
+    p = runner.read_batches(spark, f"{out}/partials", PARTIAL_SCHEMA)
+    if lo_slot is not None:
+        # the day partitions let the reader skip folders outside the range
+        p = p.where((F.col("day") >= lo_slot * SLOT_SECONDS // 86400) & (F.col("slot") >= lo_slot))
+    if hi_slot is not None:
+        p = p.where((F.col("day") <= hi_slot * SLOT_SECONDS // 86400) & (F.col("slot") <= hi_slot))
+    return p
+
+
+def _progress(spark: SparkSession, out: str, before: int) -> int | None:
+    """The largest slot seen by batches before ``before`` (so a replayed batch sees the same value)."""
+    schema = T.StructType([T.StructField("hi", T.LongType()), T.StructField("batch", T.LongType())])
+    try:
+        rows = spark.read.schema(schema).parquet(f"{out}/progress").where(F.col("batch") < before).agg(F.max("hi")).first()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return None
+        raise
+    return rows[0]
+
+
+def _closing(hi: int | None) -> int | None:
+    """Last window start (in slots) whose window can no longer change once posts up to slot ``hi`` are seen."""
+    if hi is None:
+        return None
+    mark = hi - LATE_SECONDS // SLOT_SECONDS  # watermark, in slots
+    return mark - SLOTS_PER_WINDOW  # windows ending at or before the watermark
+
+
+def run_window_stream(spark: SparkSession, base_dir: str, out: str, k: int | None,
+                      max_files_per_trigger: int | None) -> None:
+    """Stream posts into slot partials; with ``k``, also publish the top ``k`` of every window that closes."""
+    posts = deduplicated_posts(_posts(spark, base_dir, max_files_per_trigger))
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        partials = slot_partials(df)
+        # one file per day and batch keeps the partial folders few and large
+        runner.write_batch_partitioned(partials.repartition("day"), f"{out}/partials", batch_id, "day")
+        prev_hi = _progress(spark, out, batch_id)
+        seen = spark.read.schema(PARTIAL_SCHEMA).parquet(runner.batch_path(f"{out}/partials", batch_id)).agg(
+            F.max("slot")
+        ).first()[0]
+        hi = max(x for x in (prev_hi, seen) if x is not None) if (prev_hi is not None or seen is not None) else None
+        spark.createDataFrame([(hi,)], "hi bigint").write.mode("overwrite").parquet(runner.batch_path(f"{out}/progress", batch_id))
+        if k is None:
+            return
+        lo_w, hi_w = _closing(prev_hi), _closing(hi)
+        if hi_w is None or (lo_w is not None and hi_w <= lo_w):
+            ranked = spark.createDataFrame([], rank_windows(spark.createDataFrame([], COUNT_SCHEMA), k).schema)
+        else:
+            first = None if lo_w is None else lo_w + 1
+            p = _read_partials(spark, out, None if first is None else first, hi_w + SLOTS_PER_WINDOW - 1)
+            w = windows_from_partials(p)
+            slot_of = F.floor(F.unix_seconds("window_start") / SLOT_SECONDS)
+            w = w.where(slot_of <= hi_w)
+            if first is not None:
+                w = w.where(slot_of >= first)
+            ranked = rank_windows(w, k)
+        runner.write_batch(ranked, f"{out}/published", batch_id)
+
+    runner.run_to_end(posts, f"{out}/_checkpoint", on_batch)
+
+
 def windowed_word_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Token counts per sliding 6-second window (every 2 seconds) over the post stream."""
+    """Token counts per sliding 6-second window (every 2 seconds) over the post stream.
+
+    The stream appends per-slot partial counts; the windows are summed from them, so a
+    post up to 36 hours late still lands in its windows and no window state is kept.
+    """
     out = run_folder(spark, "windowed_word_counts", out_dir)
-    counts = window_counts(_posts(spark, base_dir, max_files_per_trigger))
-    runner.run_to_end(counts, f"{out}/_checkpoint", lambda df, bid: runner.write_batch(_flat(df), f"{out}/closed", bid))
-    final = runner.read_batches(spark, f"{out}/closed", COUNT_SCHEMA).unionByName(_open_windows(spark, f"{out}/_checkpoint"))
-    final.write.mode("overwrite").parquet(f"{out}/counts")
+    run_window_stream(spark, base_dir, out, None, max_files_per_trigger)
+    windows_from_partials(_read_partials(spark, out)).write.mode("overwrite").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -117,15 +197,21 @@ def rank_windows(counts: DataFrame, k: int = 20) -> DataFrame:
 
 def trending_words(spark: SparkSession, base_dir: str, k: int = 20, out_dir: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Top ``k`` words and the distinct word count of each sliding window, published once per closed window."""
+    """Top ``k`` words and the distinct word count of each sliding window, published once per closed window.
+
+    A window closes when the newest post seen is more than 36 hours past its end; each
+    batch publishes the windows it closed. Windows still open when the table is drained
+    are ranked from the partials at the end.
+    """
     out = run_folder(spark, "trending_words", out_dir)
-    counts = window_counts(_posts(spark, base_dir, max_files_per_trigger))
-    runner.run_to_end(counts, f"{out}/_checkpoint",
-                      lambda df, bid: runner.write_batch(rank_windows(_flat(df), k), f"{out}/published", bid))
+    run_window_stream(spark, base_dir, out, k, max_files_per_trigger)
     schema = rank_windows(spark.createDataFrame([], COUNT_SCHEMA), k).schema
-    closing = rank_windows(_open_windows(spark, f"{out}/_checkpoint"), k)
-    final = runner.read_batches(spark, f"{out}/published", schema).unionByName(closing)
-    final.write.mode("overwrite").parquet(f"{out}/trending")
+    published = runner.read_batches(spark, f"{out}/published", schema)
+    last = _closing(_progress(spark, out, 1 << 62))
+    rest = windows_from_partials(_read_partials(spark, out, None if last is None else last + 1))
+    if last is not None:
+        rest = rest.where(F.floor(F.unix_seconds("window_start") / SLOT_SECONDS) > last)
+    published.unionByName(rank_windows(rest, k)).write.mode("overwrite").parquet(f"{out}/trending")
     return spark.read.parquet(f"{out}/trending")
 
 

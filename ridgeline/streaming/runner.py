@@ -25,6 +25,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
+def write_batch_partitioned(df: DataFrame, root: str, batch_id: int, *cols: str) -> None:
+    """Like ``write_batch``, with the batch's folder partitioned by ``cols`` for pruned reads."""
+    df.write.mode("overwrite").partitionBy(*cols).parquet(batch_path(root, batch_id))
+
+
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All batch folders below ``root`` as one table with the given schema (without the batch column)."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
