@@ -80,3 +80,45 @@ def test_topic_recommendations_skip_rated_topics(spark, medium):
     assert recs.where(~F.col("topic").isin(*T.TOPIC_LABELS)).count() == 0
     ratings = T.post_ratings(T.corpus_model(spark, medium), T.distinct_posts(spark, medium))
     assert recs.join(ratings, ["user_id", "topic"]).count() == 0
+
+
+def test_windows_close_across_batches_and_publish_once(spark):
+    import collections
+    import datetime
+
+    base = datetime.datetime(2026, 3, 2, 12, 0, 0)
+
+    def post(pid, secs, text):
+        # made-up posts for the test
+        return (pid, 1, base + datetime.timedelta(seconds=secs), "en", text, [], False, False, False, False)
+
+    files = [
+        [post(1, 0.5, "a b a"), post(2, 3.0, "b c"), post(3, 7.9, "c")],
+        [post(4, 40 * 3600, "z"), post(5, 5 * 3600, "a"), post(2, 3.0, "b c")],
+        [post(6, 40 * 3600 + 1, "z y"), post(7, 4.5 * 3600 + 3, "late")],
+    ]
+    folder = tempfile.mkdtemp(prefix="poststream-")
+    schema = S.SCHEMAS["posts"]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+    got = S.trending_words(spark, folder, max_files_per_trigger=1).collect()
+    assert len({(r.window_start, r.rank) for r in got}) == len(got)
+    counts = collections.Counter()
+    seen = {}
+    for rows in files:
+        for r in rows:
+            seen[r[0]] = r
+    for pid, _, ts, _, text, *_ in seen.values():
+        slot = int(ts.replace(tzinfo=datetime.timezone.utc).timestamp() // 2)
+        for w in (slot - 2, slot - 1, slot):
+            for tok in [t for t in text.split(" ") if t]:
+                counts[(w, tok)] += 1
+    want = collections.defaultdict(dict)
+    for (w, tok), n in counts.items():
+        want[w][tok] = n
+    got_by = collections.defaultdict(dict)
+    for r in got:
+        w = int(r.window_start.replace(tzinfo=datetime.timezone.utc).timestamp() // 2)
+        got_by[w][r.word] = r.n
+        assert r.distinct_words == len(want[w])
+    assert dict(got_by) == dict(want)
