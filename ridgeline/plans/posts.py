@@ -56,7 +56,7 @@ def normalized_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     return tx.terms(distinct_posts(spark, base_dir), "post_id")
 
 
-# DuckDB lists of the stop words and lexicon, for the reference queries below.
+# DuckDB list of the stop words, for the SQL statements of the same results below.
 _STOP = "[" + ",".join(f"'{w}'" for w in STOP_WORDS) + "]"
 
 NORMALIZED_TERMS_SQL = f"""
