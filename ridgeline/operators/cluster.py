@@ -38,13 +38,29 @@ def nearest_1d(x: Column, centres: Sequence[float]) -> Column:
     return F.struct(best["cluster"].cast("int").alias("cluster"), best["distance"].alias("distance"))
 
 
-def centroids_1d(points: DataFrame, value: str, centres: Sequence[float]) -> dict[int, tuple[int, float, float]]:
-    """Per cluster with points: (size, mean, cost) of the scalar points nearest each centre."""
-    a = points.select(F.col(value).alias("x"), nearest_1d(F.col(value), centres).alias("n"))
+def centroids_1d(points: DataFrame, value: str, centres: Sequence[float],
+                 weight: str | None = None) -> dict[int, tuple[int, float, float]]:
+    """Per cluster with points: (size, mean, cost) of the scalar points nearest each centre.
+
+    With ``weight``, each row stands for that many equal points (see ``value_counts``).
+    """
+    w = F.col(weight) if weight else F.lit(1)
+    a = points.select(F.col(value).alias("x"), w.alias("w"), nearest_1d(F.col(value), centres).alias("n"))
     rows = a.groupBy("n.cluster").agg(
-        F.count(F.lit(1)).alias("size"), F.avg("x").alias("mean"), F.sum("n.distance").alias("cost")
+        F.sum("w").alias("size"), (F.sum(F.col("x") * F.col("w")) / F.sum("w")).alias("mean"),
+        F.sum(F.col("n.distance") * F.col("w")).alias("cost"),
     ).collect()
-    return {r["cluster"]: (r["size"], r["mean"], r["cost"]) for r in rows}
+    return {r["cluster"]: (int(r["size"]), r["mean"], r["cost"]) for r in rows}
+
+
+def value_counts(points: DataFrame, value: str) -> DataFrame:
+    """value, w: distinct scalar values with their multiplicity.
+
+    Scalar readings repeat heavily (heart rates come in small steps), so Lloyd
+    iterations over this table do the same work as over the points at a fraction of
+    the rows; with all values distinct it is the point table itself.
+    """
+    return points.groupBy(value).agg(F.count(F.lit(1)).alias("w"))
 
 
 def centre_shift(old: Sequence[float], new: Sequence[float]) -> float:
@@ -53,7 +69,7 @@ def centre_shift(old: Sequence[float], new: Sequence[float]) -> float:
 
 
 def refine_centres_1d(points: DataFrame, value: str, initial: Sequence[float], max_iter: int = 50,
-                      tol: float = 1e-9) -> tuple[list[float], dict[int, tuple[int, float, float]], int]:
+                      tol: float = 1e-9, weight: str | None = None) -> tuple[list[float], dict[int, tuple[int, float, float]], int]:
     """Lloyd iterations from ``initial``: (centres, last assignment stats, iterations performed).
 
     Each iteration assigns points to the nearest centre (ties to the lowest id) and moves
@@ -64,7 +80,7 @@ def refine_centres_1d(points: DataFrame, value: str, initial: Sequence[float], m
     stats: dict[int, tuple[int, float, float]] = {}
     done = 0
     for _ in range(max_iter):
-        stats = centroids_1d(points, value, centres)
+        stats = centroids_1d(points, value, centres, weight)
         new = [stats[i][1] if i in stats else centres[i] for i in range(len(centres))]
         shift = centre_shift(centres, new)
         centres = new

@@ -165,11 +165,13 @@ def _initial_centres(points: DataFrame, k: int) -> list[float]:
 def refine_heart_rate_centres(spark: SparkSession, base_dir: str, k: int = 5, max_iter: int = 50,
                               tol: float = 1e-9) -> DataFrame:
     """Lloyd iterations from the first ``k`` points by reading_id until the centres stop moving."""
-    points = _points(spark, base_dir).select("reading_id", "hr").persist()
+    points = _points(spark, base_dir).select("reading_id", "hr")
+    initial = _initial_centres(points, k)
+    values = cl.value_counts(points, "hr").persist()
     try:
-        centres, stats, done = cl.refine_centres_1d(points, "hr", _initial_centres(points, k), max_iter, tol)
+        centres, stats, done = cl.refine_centres_1d(values, "hr", initial, max_iter, tol, weight="w")
     finally:
-        points.unpersist()
+        values.unpersist()
     rows = [(i, c, int(stats.get(i, (0,))[0]), done) for i, c in enumerate(centres)]
     return spark.createDataFrame(rows, "cluster int, centre double, size bigint, iterations int")
 

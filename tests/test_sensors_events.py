@@ -73,3 +73,13 @@ def test_heart_rate_points_drop_invalid_rows(spark):
     reasons = {r.reading_id: r.reason for r in df.dropDuplicates(["reading_id"]).select("reading_id", S.reading_rejection().alias("reason")).collect()}
     assert reasons == {1: None, 2: "no heart rate", 3: "non-finite value", 4: "missing values", 5: "missing values",
                        6: "wrong value count", 7: None, 8: "non-finite value"}
+
+
+def test_weighted_values_refine_like_points(spark, medium):
+    points = S.heart_rate_points(S.read_table(spark, medium, "readings")).select("reading_id", "hr")
+    init = S._initial_centres(points, 5)
+    plain = cl.refine_centres_1d(points, "hr", init)
+    weighted = cl.refine_centres_1d(cl.value_counts(points, "hr"), "hr", init, weight="w")
+    assert plain[2] == weighted[2]
+    assert np.allclose(plain[0], weighted[0], atol=1e-9)
+    assert {i: s[0] for i, s in plain[1].items()} == {i: s[0] for i, s in weighted[1].items()}
