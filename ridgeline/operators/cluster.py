@@ -90,10 +90,13 @@ def refine_centres_1d(points: DataFrame, value: str, initial: Sequence[float], m
     return centres, stats, done
 
 
-def fit_kmeans(points: DataFrame, features: str, k: int, max_iter: int, seed: int = 1):
-    """Spark ML k-means over an array<double> column; returns the fitted model."""
-    data = points.select(array_to_vector(F.col(features)).alias("features"))
-    return KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(data)
+def fit_kmeans(points: DataFrame, features: str, k: int, max_iter: int, seed: int = 1, weight: str | None = None):
+    """Spark ML k-means over an array<double> column (rows optionally weighted); returns the fitted model."""
+    cols = [array_to_vector(F.col(features)).alias("features")] + ([F.col(weight).cast("double").alias("w")] if weight else [])
+    km = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features")
+    if weight:
+        km = km.setWeightCol("w")
+    return km.fit(points.select(*cols))
 
 
 def vector_of(*cols: str) -> VectorAssembler:

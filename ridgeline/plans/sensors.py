@@ -140,17 +140,21 @@ def heart_rate_kmeans(spark: SparkSession, base_dir: str, k: int = 5, max_iter:
     Saves the model and a report with its cost below the run folder.
     """
     out = run_folder(spark, "heart_rate_kmeans", out_dir)
-    points = _points(spark, base_dir).select(F.array("hr").alias("features"), "hr").persist()
+    # equal heart rates are one weighted row, which leaves the k-means objective unchanged
+    values = cl.value_counts(_points(spark, base_dir), "hr").select(F.array("hr").alias("features"), "hr", "w").persist()
     try:
-        model = cl.fit_kmeans(points, "features", k, max_iter, seed)
+        # a few seeds over the small weighted table, keeping the fit of lowest cost, guard
+        # against a poor local optimum of the initialization
+        fits = [cl.fit_kmeans(values, "features", k, max_iter, seed + i, weight="w") for i in range(3)]
+        model = min(fits, key=lambda m: m.summary.trainingCost)
         model.write().overwrite().save(f"{out}/model")
         centres = sorted(float(c[0]) for c in model.clusterCenters())
-        stats = cl.centroids_1d(points, "hr", centres)
+        stats = cl.centroids_1d(values, "hr", centres, weight="w")
         cost = float(sum(s[2] for s in stats.values()))
         report = {"cost": cost, "training_cost": model.summary.trainingCost, "iterations": model.summary.numIter}
         spark.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(f"{out}/report")
     finally:
-        points.unpersist()
+        values.unpersist()
     rows = [(i, c, int(stats.get(i, (0, None, 0.0))[0])) for i, c in enumerate(centres)]
     return spark.createDataFrame(rows, "cluster int, centre double, size bigint")
 

@@ -83,3 +83,15 @@ def test_weighted_values_refine_like_points(spark, medium):
     assert plain[2] == weighted[2]
     assert np.allclose(plain[0], weighted[0], atol=1e-9)
     assert {i: s[0] for i, s in plain[1].items()} == {i: s[0] for i, s in weighted[1].items()}
+
+
+def test_heart_rate_kmeans_laws(spark, medium):
+    got = S.heart_rate_kmeans(spark, medium).orderBy("cluster").collect()
+    points = S._points(spark, medium)
+    assert sum(r.size for r in got) == points.count()
+    centres = [r.centre for r in got]
+    assert centres == sorted(centres)
+    stats = cl.centroids_1d(points, "hr", centres)
+    for i, (size, mean, _) in stats.items():
+        assert size == got[i].size
+        assert abs(mean - centres[i]) < 0.01
