@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import components
@@ -89,22 +89,34 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_link(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``rows`` without the documents that hold too many shingles of their own for any link."""
+    """``rows`` without those that can't link to any other member of their bucket.
+
+    Shingles that no other open document holds are never common to two sets. They bound
+    the overlap of a document with the member of its bucket that has fewest of them.
+    """
     words = sets.join(rows.select("id").distinct(), "id").select("id", F.explode("shingles").alias("s"))
-    own = words.groupBy("s").agg(F.count("*").alias("n"), F.min("id").alias("id")).where("n = 1")
+    own = words.groupBy("s").agg(F.count("*").alias("k"), F.min("id").alias("id")).where("k = 1")
     own = own.groupBy("id").agg(F.count("*").alias("own"))
-    return rows.join(own, "id", "left").where(
-        100 * (F.col("n") - F.coalesce("own", F.lit(0))) >= percent * F.col("n")).drop("own")
+    rows = rows.drop("own").join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    least = rows.groupBy("band").agg(F.min("own").alias("least"))
+    return rows.join(least, "band").where(
+        100 * (F.col("n") - F.col("own")) >= percent * (F.col("n") + F.col("least"))).drop("least")
+
+
+def _mixed(rows: DataFrame) -> DataFrame:
+    """The rows of those buckets whose members lie in several groups."""
+    mixed = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return rows.join(mixed.select("band"), "band", "left_semi")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, rounds: int = 6) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
     """Group the documents (id, text) whose shingle sets overlap by ``percent`` of their union.
 
     Returns (id, n_shingles, component) for each row with an id; component is the smallest
     id reachable over links. Texts without words are linked with nothing. Rows that repeat
     an id count as one document. Equal sets are represented by their smallest id, so a
-    group of copies costs one row in the search however large it is. Up to ``rounds``
-    centres are tried in each bucket; the pairs left after that are compared directly.
+    group of copies costs one row in the search however large it is. Buckets get one centre
+    at first and four times as many each time, until no link can be missing.
     """
     sketch = saved(sketches(docs.where("id is not null"), size), "sketches")
     key = ["set_a", "set_b", "n_shingles"]
@@ -113,30 +125,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, rou
     shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     rows = saved(members.join(shared, "band"), "buckets")
     weight = rows.groupBy("id").agg(F.sum("members").alias("weight"))
-    rows = saved(rows.drop("members").join(weight, "id").withColumn("component", F.col("id")), "buckets")
+    rows = saved(rows.drop("members").join(weight, "id").withColumns(
+        {"component": F.col("id"), "own": F.lit(0).cast("long")}), "buckets")
     sets = saved(shingle_sets(docs.join(weight.select("id"), "id", "left_semi").dropDuplicates(["id"]), size), "shingle-sets")
-    links = None
-    for turn in range(rounds + 1):
-        centre = F.max_by(F.struct("id", "n", "component"), F.struct("weight", F.hash("id"), "id"))
-        open_buckets = rows.groupBy("band").agg(centre.alias("c"), F.min("component").alias("x"), F.max("component").alias("y"))
-        rows = rows.join(open_buckets.where("x < y").select("band", "c"), "band")
-        if turn == rounds:
-            other = rows.select("band", F.struct("id", "n", "component").alias("o"))
-            rows = rows.drop("c").join(other, "band").withColumnRenamed("o", "c").where("id < c.id")
-        size_fits = 100 * F.least("n", "c.n") >= percent * F.greatest("n", "c.n")
-        pairs = rows.where((F.col("component") != F.col("c.component")) & size_fits).select(
+    links, centres = None, 1
+    while links is None or not rows.isEmpty():
+        order = Window.partitionBy("band").orderBy(F.desc("weight"), F.hash("id"), "id")
+        chosen = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= centres)
+        chosen = saved(chosen.select("band", F.struct("id", "n", "component", "own").alias("c")), "centres")
+        most = F.least(F.col("n") - F.col("own"), F.col("c.n") - F.col("c.own"))
+        may_fit = 100 * most >= percent * (F.col("n") + F.col("c.n") - most)
+        pairs = rows.join(chosen, "band").where((F.col("component") != F.col("c.component")) & may_fit).select(
             F.col("c.id").alias("a"), F.col("id").alias("b")).distinct()
         found = saved(_similar(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
-        if turn == rounds:
-            break
-        rows = rows.where("id <> c.id").drop("c", "component")
-        groups = components(links)
-        rows = rows.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-        rows = saved(_may_link(rows.join(mixed.select("band"), "band"), sets, percent), "buckets")
-        if rows.isEmpty():
-            break
+        rows = rows.join(chosen.select("band", F.col("c.id").alias("id")), ["band", "id"], "left_anti").drop("component")
+        rows = rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
+        rows = _mixed(saved(_may_link(saved(_mixed(rows), "buckets"), sets, percent), "buckets"))
+        centres *= 4
     groups = components(links).withColumnRenamed("id", "rep")
     named = unique.drop("bands").join(groups, "rep", "left")
     return (sketch.drop("bands").join(named, key, "left")
