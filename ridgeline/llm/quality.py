@@ -164,11 +164,12 @@ def held_out(id_column) -> F.Column:
     return F.crc32(id_column.cast("string").cast("binary")) % 5 == 0
 
 
-def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One label per document id; rows that disagree are left out."""
+def training_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(id, label) of the documents that may be learnt from; ids with unlike labels are left out."""
     labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
     return (labels.where("doc_id is not null and quality is not null").groupBy(F.col("doc_id").alias("id"))
-            .agg(F.min("quality").alias("label"), F.max("quality").alias("high")).where("label = high").drop("high"))
+            .agg(F.min("quality").alias("label"), F.max("quality").alias("high")).where("label = high").drop("high")
+            .where(~held_out(F.col("id"))))
 
 
 def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.3) -> DataFrame:
@@ -179,7 +180,7 @@ def document_quality(spark: SparkSession, base_dir: str, threshold: float = 0.3)
     not held out and has no label.
     """
     stats = saved(with_statistics(documents(spark, base_dir)), "text-statistics")
-    model = fit_quality(stats.join(_labels(spark, base_dir).where(~held_out(F.col("id"))), "id"))
+    model = fit_quality(stats.join(training_labels(spark, base_dir), "id"))
     return score_quality(stats, model).select(
         F.col("id").alias("doc_id"), F.coalesce(held_out(F.col("id")), F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= threshold).cast("int").alias("predicted"))
