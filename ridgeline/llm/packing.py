@@ -45,11 +45,13 @@ def hilbert_keys(points: np.ndarray, bits: int = 16) -> np.ndarray:
     return key
 
 
-def curve_key(ids: np.ndarray) -> int:
-    """Where a document with these token ids lies on the curve."""
-    slots = np.unique(ids % len(_DIRECTIONS))
-    at = _DIRECTIONS[slots].sum(axis=0) / np.sqrt(len(slots))
-    return int(hilbert_keys(np.clip((at + 4) * 8192, 0, 65535).astype(np.int64)[None])[0])
+def curve_keys(texts: list[np.ndarray]) -> np.ndarray:
+    """Where documents with these token ids lie on the curve."""
+    at = np.zeros((len(texts), 3))
+    for i, ids in enumerate(texts):
+        slots = np.flatnonzero(np.bincount(ids % len(_DIRECTIONS)))
+        at[i] = _DIRECTIONS[slots].sum(axis=0) / np.sqrt(len(slots))
+    return hilbert_keys(np.clip((at + 4) * 8192, 0, 65535).astype(np.int64))
 
 
 def _bases(df: DataFrame, column: str) -> tuple[dict[int, int], int]:
@@ -73,11 +75,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end: int
     def tokenise(batches):
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = token_ids(text.as_py(), tokenizer, end)
+            rows, texts = [], [token_ids(text.as_py(), tokenizer, end) for text in batch.column(1)]
+            for doc, key, ids in zip(batch.column(0).to_pylist(), curve_keys(texts).tolist(), texts):
                 whole = len(ids) // length
-                rows.append((doc, curve_key(ids), len(ids), part, before, whole, ids[: whole * length].astype("<u4").tobytes(),
+                rows.append((doc, key, len(ids), part, before, whole, ids[: whole * length].astype("<u4").tobytes(),
                              ids[whole * length :].astype("<u4").tobytes()))
                 before += whole
             yield pa.RecordBatch.from_pylist([dict(zip(tokenised, r)) for r in rows], schema=pa.schema(

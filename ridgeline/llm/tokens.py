@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -30,8 +32,34 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
+#: The same split for texts of common characters only, on which both kinds of class agree.
+_COMMON_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
+_UNCOMMON = re.compile("[^\t\n\r\x20-~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f\u2010-\u2027]")
+
+
+class _Pieces(dict):
+    """Ids of each piece seen so far; frequent pieces are merged once in a worker."""
+
+    def __init__(self, encoding: tiktoken.Encoding, most: int = 400_000):
+        self.encoding, self.most = encoding, most
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = tuple(self.encoding.encode_ordinary(piece))
+        if len(self) < self.most:
+            self[piece] = ids
+        return ids
+
+
+@lru_cache(maxsize=2)
+def _pieces(path: str) -> _Pieces:
+    return _Pieces(load_encoding(path))
+
+
 def token_ids(text: str | None, path: str, end: int = 0) -> np.ndarray:
     """Ids of ``text`` (null: empty) followed by the id ``end``, as 16-bit numbers where they fit."""
-    encoding = load_encoding(path)
-    ids = encoding.encode_to_numpy(text or "", disallowed_special=())
-    return np.append(ids, end).astype(np.uint16 if encoding.n_vocab <= 1 << 16 else np.uint32)
+    known, text = _pieces(path), text or ""
+    kind = np.uint16 if known.encoding.n_vocab <= 1 << 16 else np.uint32
+    if _UNCOMMON.search(text):
+        return np.append(known.encoding.encode_to_numpy(text, disallowed_special=()), end).astype(kind)
+    pieces = _COMMON_PIECES.findall(text)
+    return np.fromiter(chain(chain.from_iterable(map(known.__getitem__, pieces)), (end,)), kind)
