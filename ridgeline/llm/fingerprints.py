@@ -39,41 +39,45 @@ def fingerprint(digests: Column, size: int = 4) -> Column:
     return F.concat_ws("-", *[cell(t, i) for t in range(_TABLES) for i in range(size)])
 
 
-def differing(pairs: DataFrame, first_size: int = 16, rounds: int = 5) -> DataFrame:
+def differing(pairs: DataFrame, first_size: int = 64, rounds: int = 9) -> DataFrame:
     """How many paragraphs differ in each of ``pairs`` (pair, a, b), with a and b arrays of digests.
 
-    Returns (pair, n_differing). Tables grow eightfold for the pairs that do not peel.
+    Returns (pair, n_differing). Each round peels one table: a digest alone in its cell there is
+    counted and taken out of its cells in the others. A pair's cells stay in one partition, so
+    rounds shuffle nothing. Tables grow eightfold for the pairs that do not peel.
     """
-    done, size, key = [], first_size, ["pair", "cell"]
-    todo = pairs
-
-    def spread(rows: DataFrame) -> DataFrame:
-        cells = F.explode(F.array(*[_cell(F.col("digest"), t, size) for t in range(_TABLES)])).alias("cell")
-        return rows.select("pair", cells, "n", "digest", F.xxhash64("digest", F.lit("check")).alias("check"))
+    done, size, todo = [], first_size, pairs
+    check = F.xxhash64("digest", F.lit("check"))
 
     def add(cells: DataFrame) -> DataFrame:
-        sums = cells.groupBy(key).agg(F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check"))
-        return sums.where("n <> 0 or digest <> 0")
+        return cells.groupBy("pair", "cell").agg(
+            F.sum("n").alias("n"), F.bit_xor("digest").alias("digest"), F.bit_xor("check").alias("check")).where("n <> 0 or digest <> 0")
+
+    def entry(cell: Column, n: Column, digest: Column, mark: Column) -> Column:
+        return F.struct(cell.cast("long").alias("cell"), n.cast("long").alias("n"), digest.cast("long").alias("digest"), mark.cast("long").alias("check"))
 
     while True:
-        rows = todo.repartition("pair")
         signed = F.concat(F.transform("a", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("n"))),
                           F.transform("b", lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("n"))))
-        cells = add(spread(rows.select("pair", F.explode(signed).alias("x")).select("pair", "x.*")))
-        cells, found = saved(cells, "cells"), []
-        for _ in range(rounds):
-            alone = cells.where((F.abs("n") == 1) & (F.xxhash64("digest", F.lit("check")) == F.col("check")))
-            alone = saved(alone.select("pair", "digest", F.col("n").cast("int").alias("n")).distinct(), "peeled")
-            found.append(alone)
-            cells = saved(add(cells.union(spread(alone.withColumn("n", -F.col("n"))))), "cells")
-        stuck = cells.select("pair").distinct()
-        counts = reduce(DataFrame.union, found).groupBy("pair").agg(F.count("*").alias("n_differing"))
-        peeled = todo.select("pair").join(stuck, "pair", "left_anti").join(counts, "pair", "left")
-        done.append(peeled.select("pair", F.coalesce("n_differing", F.lit(0)).alias("n_differing")))
-        todo = saved(todo.join(stuck, "pair", "left_semi"), "larger-fingerprints")
-        size *= 8
-        if todo.isEmpty():
-            return reduce(DataFrame.union, done)
+        rows = todo.repartition("pair").select("pair", F.explode(signed).alias("x")).select("pair", "x.*")
+        cells = add(rows.select("pair", "n", "digest", check.alias("check"), F.explode(
+            F.array(*[_cell(F.col("digest"), t, size) for t in range(_TABLES)])).alias("cell")))
+        zero = F.lit(0)
+        for turn in range(rounds):
+            table = turn % _TABLES
+            alone = F.col("cell").between(table * size, table * size + size - 1) & (F.abs("n") == 1) & (check == F.col("check"))
+            peeled = F.array(entry(F.lit(-1), F.lit(1), zero, zero), *[
+                entry(_cell(F.col("digest"), t, size), -F.col("n"), F.col("digest"), F.col("check")) for t in range(_TABLES) if t != table])
+            kept = F.array(entry(F.col("cell"), F.col("n"), F.col("digest"), F.col("check")))
+            cells = add(cells.select("pair", F.explode(F.when(alone, peeled).otherwise(kept)).alias("x")).select("pair", "x.*"))
+        counts = cells.groupBy("pair").agg(F.sum(F.when(F.col("cell") < 0, F.col("n"))).alias("n_differing"), F.max("cell").alias("stuck"))
+        counts = saved(counts, "differing")
+        stuck = counts.where("stuck >= 0").select("pair")
+        done.append(counts.where("stuck < 0").select("pair", "n_differing"))
+        if stuck.isEmpty():
+            found = reduce(DataFrame.union, done)
+            return pairs.select("pair").join(found, "pair", "left").select("pair", F.coalesce("n_differing", F.lit(0)).alias("n_differing"))
+        todo, size = saved(todo.join(stuck, "pair", "left_semi"), "larger-fingerprints"), size * 8
 
 
 def likeness(n_a: Column, n_b: Column, n_differing: Column) -> Column:
