@@ -31,8 +31,7 @@ _ROLES = {"assign": "secret", "access": "name", "hex": "secret", "key": "secret"
 def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     """Spans of secrets in ``docs`` (doc_id, text): row, doc_id, kind, order, start, end, value, strong.
 
-    Parts complement each other when their roles differ and at most ``scope`` characters lie
-    between them. A text without secrets, or a null one, keeps one row with a null kind.
+    A name or an endpoint needs a secret within ``scope`` characters, and a bare key a name. A text without secrets, or a null one, keeps one row with a null kind.
     """
     roles = F.create_map(*[F.lit(x) for pair in _ROLES.items() for x in pair])
     found = matches(docs, PATTERNS).drop("before")
@@ -46,7 +45,7 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     near = cells.select("row", F.col("role").alias("other"), "first", "last",
                         F.explode(F.sequence(F.col("cell") - 1, F.floor(F.col("last") / scope) + 1)).alias("cell"))
     linked = weak.join(near, ["row", "cell"]).where(
-        (F.col("role") != F.col("other")) & (F.col("first") - F.col("end") <= scope) & (F.col("start") - F.col("last") <= scope))
+        (F.col("other") == F.when(F.col("role") == "secret", "name").otherwise("secret")) & (F.col("first") - F.col("end") <= scope) & (F.col("start") - F.col("last") <= scope))
     linked = linked.select(weak.columns).distinct()
     nothing = found.select("row", "doc_id").distinct()
     spans = found.where("strong and kind is not null").unionByName(linked).drop("role", "cell", "doc_id")
