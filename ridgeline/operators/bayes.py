@@ -36,11 +36,13 @@ class TopicModel:
         )
 
 
-def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1.0) -> TopicModel:
+def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1.0,
+        classes: tuple[str, ...] = ()) -> TopicModel:
     """Fit on labelled rows (id, label) and the documents' normalized terms (id, pos, term).
 
     A document may carry several labels (one row each). Rows whose document has no
-    term are left out. IDF counts the distinct documents of the training rows.
+    term are left out. IDF counts the distinct documents of the training rows. ``classes``
+    are part of the model even where no row has them.
     """
     tf = tx.term_frequencies(term_rows.join(rows.select(id_col).distinct(), id_col, "left_semi"), id_col)
     # the counts feed the IDF, the weights, the vocabulary and every class sum; a reliable
@@ -51,10 +53,11 @@ def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1
     docs = weights.select(id_col).distinct()
     train = rows.join(docs, id_col, "left_semi")
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    label_names = sorted(r["label"] for r in counts.select("label").collect())
+    label_names = sorted({r["label"] for r in counts.select("label").collect()} | set(classes))
     n_classes = len(label_names)
     total = train.count()
-    labels = counts.select(
+    names = rows.sparkSession.createDataFrame([(n,) for n in label_names], "label string")
+    labels = names.join(counts, "label", "left").fillna(0, ["n_c"]).select(
         "label",
         (F.array_position(F.lit(label_names), F.col("label")) - 1).cast("int").alias("label_index"),
         F.ln((F.col("n_c") + smoothing) / F.lit(total + n_classes * smoothing)).alias("log_prior"),
@@ -71,6 +74,11 @@ def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1
     return TopicModel(idf, labels, likelihood)
 
 
+def likeliest_class(model: TopicModel) -> str:
+    """The class of a document without terms: the priors alone decide, ties to the lower index."""
+    return model.labels.orderBy(F.desc("log_prior"), "label_index").first()["label"]
+
+
 def document_weights(model: TopicModel, term_rows: DataFrame, id_col: str) -> DataFrame:
     """id, term, weight of the documents to score, with the model's IDF; unknown terms are dropped."""
     tf = tx.term_frequencies(term_rows, id_col)

@@ -83,14 +83,15 @@ def apply_returns(cars: DataFrame, rentals: DataFrame, returns: DataFrame, as_of
     """(cars, rentals, rejected) after returns (rental_id, customer_id).
 
     A return closes a current rental when the customer matches: status 2 and return date
-    ``as_of``; its car becomes available. Other returns are rejected with a reason.
+    ``as_of``; its car becomes available unless another rental of it is current. Other
+    returns are rejected with a reason, those without a customer too.
     """
-    current = rentals.where(F.col("status") == CURRENT).select("rental_id", F.col("customer_id").alias("_owner"), "car_id")
+    current = rentals.where(F.col("status") == CURRENT).select("rental_id", F.col("customer_id").alias("_owner"), "car_id", F.lit(True).alias("_current"))
     checked = returns.join(current, "rental_id", "left")
     ok = checked.where(F.col("_owner") == F.col("customer_id")).select("rental_id", "car_id").distinct()
-    rejected = checked.where(F.col("_owner").isNull() | (F.col("_owner") != F.col("customer_id"))).select(
+    rejected = checked.where(~F.coalesce(F.col("_owner") == F.col("customer_id"), F.lit(False))).select(
         "rental_id", "customer_id",
-        F.when(F.col("_owner").isNull(), "no current rental").otherwise("customer does not match").alias("reason"),
+        F.when(F.col("_current").isNull(), "no current rental").otherwise("customer does not match").alias("reason"),
     )
     closed = ok.select("rental_id", F.lit(True).alias("_closed"))
     new_rentals = rentals.join(closed, "rental_id", "left").select(
@@ -101,7 +102,8 @@ def apply_returns(cars: DataFrame, rentals: DataFrame, returns: DataFrame, as_of
             for c in rentals.columns
         ]
     )
-    freed = ok.select("car_id", F.lit(True).alias("_freed")).distinct()
+    still_out = new_rentals.where(F.col("status") == CURRENT).select("car_id")
+    freed = ok.join(still_out, "car_id", "left_anti").select("car_id", F.lit(True).alias("_freed")).distinct()
     new_cars = cars.join(freed, "car_id", "left").withColumn(
         "status", F.when(F.col("_freed"), F.lit(AVAILABLE)).otherwise(F.col("status"))
     ).drop("_freed")

@@ -1,19 +1,14 @@
 """Activity sessions over the event stream: a session ends after five idle minutes.
 
-The stream groups each user's events into session windows whose gap is five minutes
-less one microsecond, so a pause of exactly five minutes starts a new session. Sessions
-are emitted in append mode once the watermark passes their end. When a table has been
-read to its end, the sessions still open are read from the stream's state store (the
-state data source of the checkpoint) and added, which completes the result without
-altering the input or the stream.
+The stream lands each batch of events in its own folder, however late they arrive. Sessions
+are built from all events landed so far, so that a late event extends or joins the sessions
+it belongs to and the result equals that of the batch job.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import intervals as iv
 from ..session import run_folder
@@ -21,10 +16,6 @@ from ..sources.tables import read_stream, read_table
 from ..streaming import runner
 
 GAP_SECONDS = 300
-SESSION_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("session_start", T.TimestampType()),
-    T.StructField("session_end", T.TimestampType()), T.StructField("n_events", T.LongType()),
-])
 
 
 def utc_events(events: DataFrame) -> DataFrame:
@@ -37,16 +28,6 @@ def clean_events(events: DataFrame) -> DataFrame:
     return utc_events(events).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def stream_sessions(events: DataFrame, gap_seconds: int = GAP_SECONDS, late_after: str = "1 day") -> DataFrame:
-    """Streaming sessions per user: user_id, session_start, session_end, n_events (append mode)."""
-    gap = f"{gap_seconds * 1_000_000 - 1} microseconds"
-    timed = utc_events(events).withWatermark("ts", late_after)
-    deduped = timed.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).dropDuplicates()
-    return deduped.groupBy("user_id", F.session_window("ts", gap).alias("w")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count(F.lit(1)).alias("n_events")
-    ).select("user_id", "session_start", "session_end", "n_events")
-
-
 def sessions_of(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     """Batch sessions: each event is the interval [ts, ts + gap); runs of overlapping intervals are sessions.
 
@@ -64,41 +45,18 @@ def sessions_of(events: DataFrame, gap_seconds: int = GAP_SECONDS) -> DataFrame:
     ).select("user_id", "session_start", "session_end", "n_events")
 
 
-def sessionize_events(spark: SparkSession, base_dir: str, out_dir: str | None = None, late_after: str = "1 day",
-                      close_at_end: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+def sessionize_events(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Sessions of each user's events read as a stream, with a checkpoint for restarts.
 
-    With ``close_at_end`` the result also holds the sessions still open once the input
-    is drained; they stay in the state store, so a later run continues them.
+    A run over an earlier ``out_dir`` reads only new files and rebuilds the sessions.
     """
     out = run_folder(spark, "sessionize_events", out_dir)
-    checkpoint = f"{out}/_checkpoint"
-    stream = read_stream(spark, base_dir, "events", max_files_per_trigger)
-    runner.run_to_end(stream_sessions(stream, late_after=late_after), checkpoint,
-                      lambda df, bid: runner.write_batch(df, f"{out}/sessions", bid))
-    closed = runner.read_batches(spark, f"{out}/sessions", SESSION_SCHEMA)
-    if not close_at_end:
-        return closed
-    final = closed.unionByName(open_sessions(spark, checkpoint))
-    final.write.mode("overwrite").parquet(f"{out}/final")
-    return spark.read.parquet(f"{out}/final")
-
-
-def open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Sessions held in the state store of a session-window stream: not yet closed by the watermark.
-
-    The state rows hold the aggregation buffers of ``stream_sessions``: min and max of ts and the count.
-    """
-    ops = spark.read.format("state-metadata").load(checkpoint).where(
-        F.col("operatorName").startswith("sessionWindow")
-    ).select("operatorId").collect()
-    if not ops:
-        return spark.createDataFrame([], SESSION_SCHEMA)
-    state = spark.read.format("statestore").option("operatorId", ops[0]["operatorId"]).load(checkpoint)
-    return state.select(
-        F.col("value.user_id").alias("user_id"), F.col("value.min").alias("session_start"),
-        F.col("value.max").alias("session_end"), F.col("value.count").alias("n_events"),
-    )
+    stream = clean_events(read_stream(spark, base_dir, "events", max_files_per_trigger))
+    runner.run_to_end(stream, f"{out}/_checkpoint", lambda df, bid: runner.write_batch(df, f"{out}/events", bid))
+    landed = runner.read_batches(spark, f"{out}/events", stream.schema)
+    sessions_of(landed).write.mode("overwrite").parquet(f"{out}/sessions")
+    return spark.read.parquet(f"{out}/sessions")
 
 
 def sessionize_events_batch(spark: SparkSession, base_dir: str) -> DataFrame:

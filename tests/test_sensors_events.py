@@ -44,6 +44,18 @@ def test_session_gap_of_exactly_five_minutes_splits(spark):
     assert sorted(rows_of(E.sessionize_events_batch(spark, folder))) == sorted(rows_of(E.sessionize_events(spark, folder)))
 
 
+def test_a_late_event_in_a_later_run_joins_its_session(spark, tmp_path):
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    base = datetime.datetime(2026, 3, 20)
+    schema = "event_id long, ts timestamp_ntz, user_id long, event_type string, value double, props string"
+    for seconds in ([0, 500], [86400 * 10], [250, 0]):
+        rows = [(s, base + datetime.timedelta(seconds=s), 1, "click", 1.0, None) for s in seconds]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/events.parquet")
+        got = rows_of(E.sessionize_events(spark, folder, out))
+        assert got == rows_of(E.sessionize_events_batch(spark, folder))
+    assert sorted(r[3] for r in got) == [1, 3]
+
+
 def test_refine_centres_equals_numpy(spark):
     rng = np.random.default_rng(5)
     xs = np.concatenate([rng.normal(60, 3, 200), rng.normal(100, 5, 150), rng.normal(150, 4, 50)])
