@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridgeline.llm.components import components
@@ -20,6 +20,7 @@ from ridgeline.llm.tables import bound_batches, documents, saved
 
 _BINS = 128
 _WIDTH = 4
+_PARITY_BITS = 512
 _RNG = np.random.default_rng(17)
 #: For each bin, how early each other bin is asked for a value when the bin is empty.
 _TURN = np.stack([_RNG.permutation(_BINS) for _ in range(_BINS)])
@@ -43,6 +44,12 @@ def band_keys(sig: np.ndarray) -> np.ndarray:
     return mix((sig.reshape(-1, _WIDTH) * _FACTORS).sum(axis=1, dtype=np.uint64) + np.arange(len(sig) // _WIDTH, dtype=np.uint64))
 
 
+def parity(sets: np.ndarray) -> np.ndarray:
+    """Whether an odd number of hashes falls on each of 512 places, as eight 64-bit values."""
+    places = np.bincount((sets % np.uint64(_PARITY_BITS)).astype(np.int64), minlength=_PARITY_BITS)
+    return np.packbits((places & 1).astype(np.uint8)).view(np.int64)
+
+
 def _per_text(docs: DataFrame, schema: str, build, size: int) -> DataFrame:
     """Apply ``build`` to the sorted distinct shingle hashes of each text of ``docs`` (id, text)."""
     bound_batches(docs.sparkSession)
@@ -61,17 +68,18 @@ def _signed(x: np.ndarray) -> np.ndarray:
 
 
 def sketches(docs: DataFrame, size: int = 5) -> DataFrame:
-    """(id, n_shingles, set_a, set_b, bands): size, identity and band keys of each text's shingle set."""
+    """(id, n_shingles, set_a, set_b, parity, bands): size, identity, parity and band keys of each text's shingle set."""
 
     def build(sets):
         return {
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_a": pa.array([int(_signed(s.sum(dtype=np.uint64, keepdims=True))[0]) for s in sets], pa.int64()),
             "set_b": pa.array([int(_signed(mix(s).sum(dtype=np.uint64, keepdims=True))[0]) for s in sets], pa.int64()),
+            "parity": pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
             "bands": pa.array([_signed(band_keys(signature(s))) if len(s) else [] for s in sets], pa.list_(pa.int64())),
         }
 
-    return _per_text(docs, "n_shingles long, set_a long, set_b long, bands array<long>", build, size)
+    return _per_text(docs, "n_shingles long, set_a long, set_b long, parity array<long>, bands array<long>", build, size)
 
 
 def shingle_sets(docs: DataFrame, size: int = 5) -> DataFrame:
@@ -88,19 +96,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (total - common)).select("a", "b")
 
 
-def _may_link(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``rows`` without those that can't link to any other member of their bucket.
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sets of a bucket's member and its centre ``c`` can reach ``percent`` of their union.
 
-    Shingles that no other open document holds are never common to two sets. They bound
-    the overlap of a document with the member of its bucket that has fewest of them.
+    Shingles common to both sets cancel out between their parities, so the bits that differ
+    are at most the shingles that differ. No similar pair is lost.
     """
-    words = sets.join(rows.select("id").distinct(), "id").select("id", F.explode("shingles").alias("s"))
-    own = words.groupBy("s").agg(F.count("*").alias("k"), F.min("id").alias("id")).where("k = 1")
-    own = own.groupBy("id").agg(F.count("*").alias("own"))
-    rows = rows.drop("own").join(own, "id", "left").withColumn("own", F.coalesce("own", F.lit(0)))
-    least = rows.groupBy("band").agg(F.min("own").alias("least"))
-    return rows.join(least, "band").where(
-        100 * (F.col("n") - F.col("own")) >= percent * (F.col("n") + F.col("least"))).drop("least")
+    bits = [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("c.parity")[i])) for i in range(_PARITY_BITS // 64)]
+    differ = F.greatest(sum(bits[1:], bits[0]), F.abs(F.col("n") - F.col("c.n")))
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("c.n"))
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
@@ -116,36 +120,38 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     id reachable over links. Texts without words are linked with nothing. Rows that repeat
     an id count as one document. Equal sets are represented by their smallest id, so a
     group of copies costs one row in the search however large it is. Buckets get one centre
-    at first and four times as many each time, until no link can be missing.
+    at first and sixteen times as many each time, until no link can be missing.
     """
     sketch = saved(sketches(docs.where("id is not null"), size), "sketches")
     key = ["set_a", "set_b", "n_shingles"]
-    unique = sketch.where("n_shingles > 0").groupBy(key).agg(F.min("id").alias("rep"), F.first("bands").alias("bands"))
-    members = unique.select(F.col("rep").alias("id"), F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    unique = sketch.where("n_shingles > 0").groupBy(key).agg(
+        F.min("id").alias("rep"), F.first("parity").alias("parity"), F.first("bands").alias("bands"))
+    members = unique.select(F.col("rep").alias("id"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     rows = saved(members.join(shared, "band"), "buckets")
     weight = rows.groupBy("id").agg(F.sum("members").alias("weight"))
-    rows = saved(rows.drop("members").join(weight, "id").withColumns(
-        {"component": F.col("id"), "own": F.lit(0).cast("long")}), "buckets")
+    about = unique.select(F.col("rep").alias("id"), F.col("n_shingles").alias("n"), "parity").join(weight, "id")
+    rows = saved(rows.drop("members").join(about, "id").withColumn("component", F.col("id")), "buckets")
     sets = saved(shingle_sets(docs.join(weight.select("id"), "id", "left_semi").dropDuplicates(["id"]), size), "shingle-sets")
     links, centres = None, 1
     while links is None or not rows.isEmpty():
         order = Window.partitionBy("band").orderBy(F.desc("weight"), F.hash("id"), "id")
         chosen = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= centres)
-        chosen = saved(chosen.select("band", F.struct("id", "n", "component", "own").alias("c")), "centres")
-        most = F.least(F.col("n") - F.col("own"), F.col("c.n") - F.col("c.own"))
-        may_fit = 100 * most >= percent * (F.col("n") + F.col("c.n") - most)
-        pairs = rows.join(chosen, "band").where((F.col("component") != F.col("c.component")) & may_fit).select(
-            F.col("c.id").alias("a"), F.col("id").alias("b")).distinct()
+        chosen = saved(chosen.select("band", F.struct("id", "n", "parity", "component").alias("c")), "centres")
+        pairs = rows.join(chosen, "band").where(
+            (F.col("component") != F.col("c.component")) & _may_be_similar(percent)
+        ).select(F.col("c.id").alias("a"), F.col("id").alias("b")).distinct()
         found = saved(_similar(pairs, sets, percent), "links")
-        links = found if links is None else links.union(found)
-        rows = rows.join(chosen.select("band", F.col("c.id").alias("id")), ["band", "id"], "left_anti").drop("component")
-        rows = rows.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
-        rows = _mixed(saved(_may_link(saved(_mixed(rows), "buckets"), sets, percent), "buckets"))
-        centres *= 4
-    groups = components(links).withColumnRenamed("id", "rep")
-    named = unique.drop("bands").join(groups, "rep", "left")
-    return (sketch.drop("bands").join(named, key, "left")
+        rows = rows.join(chosen.select("band", F.col("c.id").alias("id")), ["band", "id"], "left_anti")
+        if links is None or not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = components(links)
+            rows = rows.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        rows = saved(_mixed(rows), "buckets")
+        centres *= 16
+    groups = groups.withColumnRenamed("id", "rep")
+    named = unique.drop("parity", "bands").join(groups, "rep", "left")
+    return (sketch.drop("parity", "bands").join(named, key, "left")
             .select("id", "n_shingles", F.coalesce("component", "rep", "id").alias("component")))
 
 
