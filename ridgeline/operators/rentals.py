@@ -54,19 +54,26 @@ def rentals_view(rentals: DataFrame, cars: DataFrame, customers: DataFrame) -> D
 def apply_checkouts(cars: DataFrame, rentals: DataFrame, requests: DataFrame, as_of) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(cars, rentals, rejected) after checkout requests (request_id, car_id, customer_id, requested_at).
 
-    A request succeeds when its car is available; of several requests for one car the
-    earliest (then smallest request_id) wins. The car becomes rented and a current
-    rental dated ``as_of`` is added with rental_id = request_id.
+    A request is valid when it names a customer and an available car and no rental bears
+    its number. Of several valid requests for one car the earliest (then smallest
+    request_id) wins. The car becomes rented and a current rental is added with
+    rental_id = request_id, dated ``as_of``: a date or a column of the requests.
     """
-    avail = cars.where(F.col("status") == AVAILABLE).select("car_id")
-    w = Window.partitionBy("car_id").orderBy("requested_at", "request_id")
-    ranked = requests.join(avail.withColumn("_free", F.lit(True)), "car_id", "left").withColumn(
-        "_n", F.row_number().over(w)
+    known = cars.select("car_id", F.coalesce(F.col("status") == AVAILABLE, F.lit(False)).alias("_free"))
+    used = rentals.select(F.col("rental_id").alias("request_id"), F.lit(True).alias("_used")).distinct()
+    checked = requests.join(known, "car_id", "left").join(used, "request_id", "left").withColumn(
+        "reason", F.when(F.col("customer_id").isNull(), "no customer").when(F.col("_free").isNull(), "unknown car")
+        .when(F.col("_used"), "number already in use").when(~F.col("_free"), "car not available")
     )
-    ok = ranked.where(F.col("_free") & (F.col("_n") == 1))
-    rejected = ranked.where(~F.coalesce(F.col("_free"), F.lit(False)) | (F.col("_n") > 1)).select(
-        "request_id", "car_id", "customer_id", "requested_at",
-        F.when(F.col("_free").isNull(), "car not available").otherwise("car already taken").alias("reason"),
+    first = checked.where(F.col("reason").isNull()).groupBy("car_id").agg(
+        F.min(F.struct("requested_at", "request_id"))["request_id"].alias("_first")
+    )
+    decided = checked.join(first, "car_id", "left").withColumn(
+        "reason", F.coalesce("reason", F.when(F.col("request_id") != F.col("_first"), "car already taken"))
+    )
+    ok = decided.where(F.col("reason").isNull())
+    rejected = decided.where(F.col("reason").isNotNull()).select(
+        "request_id", "car_id", "customer_id", "requested_at", "reason"
     )
     added = ok.select(
         F.col("request_id").alias("rental_id"), F.lit(CURRENT).alias("status"), "customer_id", "car_id",
@@ -83,21 +90,23 @@ def apply_returns(cars: DataFrame, rentals: DataFrame, returns: DataFrame, as_of
     """(cars, rentals, rejected) after returns (rental_id, customer_id).
 
     A return closes a current rental when the customer matches: status 2 and return date
-    ``as_of``; its car becomes available unless another rental of it is current. Other
+    ``as_of`` (a date or a column of the returns; the earliest if it is returned twice); its car becomes available unless another rental of it is current. Other
     returns are rejected with a reason, those without a customer too.
     """
     current = rentals.where(F.col("status") == CURRENT).select("rental_id", F.col("customer_id").alias("_owner"), "car_id", F.lit(True).alias("_current"))
     checked = returns.join(current, "rental_id", "left")
-    ok = checked.where(F.col("_owner") == F.col("customer_id")).select("rental_id", "car_id").distinct()
+    ok = checked.where(F.col("_owner") == F.col("customer_id")).groupBy("rental_id", "car_id").agg(
+        F.min(F.lit(as_of).cast("date")).alias("_on")
+    )
     rejected = checked.where(~F.coalesce(F.col("_owner") == F.col("customer_id"), F.lit(False))).select(
-        "rental_id", "customer_id",
+        *returns.columns,
         F.when(F.col("_current").isNull(), "no current rental").otherwise("customer does not match").alias("reason"),
     )
-    closed = ok.select("rental_id", F.lit(True).alias("_closed"))
+    closed = ok.select("rental_id", "_on", F.lit(True).alias("_closed"))
     new_rentals = rentals.join(closed, "rental_id", "left").select(
         *[
             F.when(F.col("_closed"), F.lit(RETURNED)).otherwise(F.col("status")).alias("status") if c == "status"
-            else F.when(F.col("_closed"), F.lit(as_of).cast("date")).otherwise(F.col("return_date")).alias("return_date")
+            else F.when(F.col("_closed"), F.col("_on")).otherwise(F.col("return_date")).alias("return_date")
             if c == "return_date" else F.col(c)
             for c in rentals.columns
         ]

@@ -26,7 +26,7 @@ from ..operators import recommend as rc
 from ..operators import stages
 from ..operators import text as tx
 from ..session import run_folder, shared_root
-from ..sources.tables import read_stream, read_table
+from ..sources.tables import read_stream, read_table, table_path
 from ..streaming import runner
 
 # The nine image classes, in alphabetical order; a class's index is its tag_id.
@@ -139,22 +139,26 @@ def image_classifier_classifier() -> Pipeline:
 
 
 def image_stages(spark: SparkSession, base_dir: str, out_dir: str | None = None):
-    """(root, vocabulary words, image histograms, model), each read from its saved stage when present."""
+    """(root, vocabulary words, image histograms, model), each read from its saved stage when present.
+
+    Stages are kept for the files they were built from: changed tables get new ones.
+    """
     root = _stage_root(spark, "image_classifier", base_dir, out_dir)
+    kept = f"{root}/stages-{stages.input_key(spark, *(table_path(base_dir, t) for t in ('media', 'descriptors')))}"
     labels = read_table(spark, base_dir, "media").groupBy(F.col("media_id").alias("image_id")).agg(
         F.first("tag").alias("label")
     )
     desc = stages.materialize(
-        spark, f"{root}/descriptors",
+        spark, f"{kept}/descriptors",
         lambda: valid_descriptors(read_table(spark, base_dir, "descriptors")).join(labels.select("image_id"), "image_id", "left_semi"),
     )
     vocab = stages.materialize_model(
-        spark, f"{root}/vocabulary", lambda: fit_vocabulary(desc.where(is_training())), KMeansModel
+        spark, f"{kept}/vocabulary", lambda: fit_vocabulary(desc.where(is_training())), KMeansModel
     )
     words = [list(map(float, c)) for c in vocab.clusterCenters()]
-    hist = stages.materialize(spark, f"{root}/histograms", lambda: word_counts(desc, words).join(labels, "image_id"))
+    hist = stages.materialize(spark, f"{kept}/histograms", lambda: word_counts(desc, words).join(labels, "image_id"))
     model = stages.materialize_model(
-        spark, f"{root}/model",
+        spark, f"{kept}/model",
         lambda: image_classifier_classifier().fit(shares(hist.where(is_training())).join(labels, "image_id")),
         PipelineModel,
     )
@@ -270,11 +274,14 @@ def image_stream_match(spark: SparkSession, base_dir: str, out_dir: str | None =
     counts = near.groupBy("image_id").agg(F.array(*[F.count_if(F.col("w") == i) for i in range(len(words))]).alias("counts"))
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        # the batch is used twice; persisting it runs the stateful part once
+        df = df.persist()
         flagged = predict_images(model, df).join(df.select("image_id", "counts"), "image_id").select(
             "image_id", "prediction", F.col("prediction").isin(tags).alias("recommended"),
             F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, x: a + x).alias("n"),
         )
         runner.write_batch(flagged, f"{out}/flags", batch_id)
+        df.unpersist()
 
     runner.run_to_end(counts, f"{out}/_checkpoint", on_batch, output_mode="update")
     schema = T.StructType([T.StructField("image_id", T.LongType()), T.StructField("prediction", T.StringType()),

@@ -111,16 +111,17 @@ def _read_partials(spark: SparkSession, out: str, lo_slot: int | None = None, hi
     return p
 
 
-def _progress(spark: SparkSession, out: str, before: int) -> int | None:
-    """The largest slot seen by batches before ``before`` (so a replayed batch sees the same value)."""
-    schema = T.StructType([T.StructField("hi", T.LongType()), T.StructField("batch", T.LongType())])
-    try:
-        rows = spark.read.schema(schema).parquet(f"{out}/progress").where(F.col("batch") < before).agg(F.max("hi")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return rows[0]
+def _progress(spark: SparkSession, out: str, before: int | None = None) -> int | None:
+    """The largest slot seen by the batches before ``before``, or by all.
+
+    Every batch notes what it and its predecessors have seen, so a batch reads one note.
+    """
+    if before == 0:
+        return None
+    if before is None:
+        schema = T.StructType([T.StructField("hi", T.LongType())])
+        return runner.read_batches(spark, f"{out}/progress", schema).agg(F.max("hi")).first()[0]
+    return spark.read.schema("hi bigint").parquet(runner.batch_path(f"{out}/progress", before - 1)).first()[0]
 
 
 def _closing(hi: int | None) -> int | None:
@@ -138,8 +139,9 @@ def run_window_stream(spark: SparkSession, base_dir: str, out: str, k: int | Non
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         partials = slot_partials(df)
-        # one file per day and batch keeps the partial folders few and large
-        runner.write_batch_partitioned(partials.repartition("day"), f"{out}/partials", batch_id, "day")
+        # a file per hour of activity and batch: few files, and no task that holds a whole day
+        hour = F.floor(F.col("slot") * SLOT_SECONDS / 3600)
+        runner.write_batch_partitioned(partials.repartition(hour), f"{out}/partials", batch_id, "day")
         prev_hi = _progress(spark, out, batch_id)
         seen = spark.read.schema(PARTIAL_SCHEMA).parquet(runner.batch_path(f"{out}/partials", batch_id)).agg(
             F.max("slot")
@@ -207,7 +209,7 @@ def trending_words(spark: SparkSession, base_dir: str, k: int = 20, out_dir: str
     run_window_stream(spark, base_dir, out, k, max_files_per_trigger)
     schema = rank_windows(spark.createDataFrame([], COUNT_SCHEMA), k).schema
     published = runner.read_batches(spark, f"{out}/published", schema)
-    last = _closing(_progress(spark, out, 1 << 62))
+    last = _closing(_progress(spark, out))
     rest = windows_from_partials(_read_partials(spark, out, None if last is None else last + 1))
     if last is not None:
         rest = rest.where(F.floor(F.unix_seconds("window_start") / SLOT_SECONDS) > last)
@@ -273,8 +275,11 @@ def classify_post_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     posts = _posts(spark, base_dir, max_files_per_trigger).dropDuplicates(["post_id"])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        # topics, sentiment and authors each read the batch; persisting it deduplicates once
+        df = df.persist()
         ratings = tp.post_ratings(model, df).select("post_id", "user_id", "topic", "rating", "ts")
         runner.write_batch(ratings, f"{out}/ratings", batch_id)
+        df.unpersist()
 
     runner.run_to_end(posts, f"{out}/_checkpoint", on_batch)
     schema = T.StructType([

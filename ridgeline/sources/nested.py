@@ -53,11 +53,12 @@ def flatten_media_posts(responses: DataFrame, json_col: str = "json") -> DataFra
     )
 
 
-def flatten_observations(responses: DataFrame, json_col: str = "json") -> DataFrame:
-    """One row per weather response with a result: event_id, code, temperature, text, unit."""
-    r = responses.select(F.from_json(json_col, WEATHER_RESPONSE).alias("r")).where(F.col("r.query.count") >= 1)
+def flatten_observations(responses: DataFrame, json_col: str = "json", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per weather response with a result: the columns to ``keep``, event_id, code, temperature, text, unit."""
+    r = responses.select(*keep, F.from_json(json_col, WEATHER_RESPONSE).alias("r")).where(F.col("r.query.count") >= 1)
     cond = "r.query.results.channel.item.condition"
     return r.select(
+        *keep,
         F.col("r.event_id").alias("event_id"),
         F.col(f"{cond}.code").try_cast("int").alias("code"),
         F.col(f"{cond}.temp").try_cast("double").alias("temperature"),
@@ -78,7 +79,8 @@ def observations_for(observations: DataFrame, places: DataFrame, names: DataFram
         F.min_by(F.struct("place_id", "name"), "place_id").alias("p")
     )
     chosen = req.join(first, "_k").select("requested", "p.place_id", "p.name")
-    return chosen.join(observations, "place_id")
+    seen = [c for c in observations.columns if c != "place_id"]
+    return chosen.join(observations, "place_id").select("requested", "place_id", "name", *seen)
 
 
 def xml_values(responses: DataFrame, id_col: str, xml_col: str, element: str, status_path: str = "/results/status",

@@ -44,6 +44,19 @@ SCHEMAS: dict[str, T.StructType] = {
         ("status", _I), ("requested_at", _TS),
     ),
     "decisions": _schema(("booking_id", _L), ("decision", _S), ("admin_id", _S), ("decided_at", _TS)),
+    "cars": _schema(
+        ("car_id", _L), ("make", _S), ("model", _S), ("year_made", _I), ("color", _S), ("size", _S), ("status", _I),
+    ),
+    "rentals": _schema(
+        ("rental_id", _L), ("car_id", _L), ("customer_id", _L), ("status", _I), ("rent_date", T.DateType()),
+        ("return_date", T.DateType()),
+    ),
+    "car_requests": _schema(
+        ("request_id", _L), ("kind", _S), ("car_id", _L), ("rental_id", _L), ("customer_id", _L), ("requested_at", _TS),
+    ),
+    "weather_log": _schema(
+        ("entry_id", _L), ("kind", _S), ("name", _S), ("place_id", _L), ("logged_at", _TS), ("body", _S),
+    ),
     "documents": _schema(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)),
     "pages": _schema(("page_id", _L), ("url", _S), ("html", _S)),
     "embeddings": _schema(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", _I)),

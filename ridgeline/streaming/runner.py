@@ -64,20 +64,6 @@ def use_rocksdb_state(spark: SparkSession) -> None:
             pass
 
 
-def open_state(spark: SparkSession, checkpoint: str, operator_prefix: str) -> DataFrame | None:
-    """The state rows (key and value structs) of the first stateful operator whose name starts with the prefix.
-
-    Used to finish a drained stream: windows or sessions the watermark has not closed
-    yet still sit in the state store and are read from the checkpoint.
-    """
-    ops = spark.read.format("state-metadata").load(checkpoint).where(
-        F.col("operatorName").startswith(operator_prefix)
-    ).orderBy("operatorId").select("operatorId").collect()
-    if not ops:
-        return None
-    return spark.read.format("statestore").option("operatorId", ops[0]["operatorId"]).load(checkpoint)
-
-
 def run_file_sink(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> None:
     """Append a stream to a Parquet folder with Spark's exactly-once file sink, up to the end of its input."""
     writer = stream.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option(

@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = (
     "posts friend_lists catalog_items ratings readings media descriptors clips samples members bookings "
-    "decisions documents pages embeddings events part orders lineitem customer labels"
+    "decisions cars rentals car_requests weather_log documents pages embeddings events part orders lineitem customer labels"
 ).split()
 
 
