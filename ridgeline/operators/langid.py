@@ -1,19 +1,15 @@
 """Language identification from character trigram counts with multinomial Naive Bayes.
 
-Trigrams are hashed into a fixed-width sparse vector, so the model's size does not
-grow with the corpus, and fitting is Spark ML's distributed Naive Bayes.
+The model is a table of exact trigram counts with one entry per language, so different
+trigrams never merge however large the corpus. Scoring joins the trigrams of the texts to
+it and adds up one sum per language.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-N_FEATURES = 1 << 18
-
 
 def trigrams(text: Column | str) -> Column:
     """All character trigrams of the lower-cased text, overlaps included; empty below three characters.
@@ -25,25 +21,38 @@ def trigrams(text: Column | str) -> Column:
     return F.coalesce(F.regexp_extract_all(t, F.lit("(?s)(?=(.{3}))"), 1), F.array().cast("array<string>"))
 
 
-def language_pipeline(n_features: int = N_FEATURES) -> Pipeline:
-    return Pipeline(stages=[
-        StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="grams", outputCol="features", numFeatures=n_features),
-        NaiveBayes(modelType="multinomial", smoothing=1.0, featuresCol="features", labelCol="label",
-                   predictionCol="pred_index"),
-    ])
-
+def fit_language_model(labelled: DataFrame, path: str, text: str = "text") -> None:
+    """Count the trigrams of rows with text and lang; saves (gram, counts by language) and (lang, n_texts) below ``path``."""
+    counts = labelled.select("lang", F.explode(trigrams(text)).alias("gram")).groupBy("gram", "lang").agg(
+        F.count(F.lit(1)).alias("n"))
+    counts.groupBy("gram").agg(F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("counts")).write.mode(
+        "overwrite").parquet(f"{path}/grams")
+    labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n_texts")).write.mode("overwrite").parquet(f"{path}/languages")
 
-def fit_language_model(labelled: DataFrame, text: str = "text") -> PipelineModel:
-    """Fit on rows with text and lang."""
-    return language_pipeline().fit(labelled.select(trigrams(text).alias("grams"), "lang"))
 
+def predict_language(spark: SparkSession, path: str, docs: DataFrame, id_col: str, text: str = "text") -> DataFrame:
+    """docs (one row per ``id_col``) with a ``prediction`` column naming the language.
 
-def predict_language(model: PipelineModel, docs: DataFrame, text: str = "text") -> DataFrame:
-    """docs with a ``prediction`` column naming the language."""
-    indexer, hashing, nb = model.stages
-    feats = hashing.transform(docs.withColumn("grams", trigrams(text)))
-    scored = nb.transform(feats)
-    return IndexToString(inputCol="pred_index", outputCol="prediction", labels=indexer.labels).transform(scored).drop(
-        "grams", "features", "rawPrediction", "probability", "pred_index"
-    )
+    Trigrams that the model has not seen are left out; texts without any known one go to
+    the most frequent language. Ties go to the first language in order.
+    """
+    grams = spark.read.parquet(f"{path}/grams")
+    n_texts = {r["lang"]: r["n_texts"] for r in spark.read.parquet(f"{path}/languages").collect()}
+    langs = sorted(n_texts)
+    if not langs:
+        return docs.withColumn("prediction", F.lit(None).cast("string"))
+    known = [F.coalesce(F.try_element_at("counts", F.lit(x)), F.lit(0)) for x in langs]
+    totals = grams.agg(F.count(F.lit(1)), *[F.sum(k) for k in known]).first()
+    sums = [
+        F.sum(F.col("tf") * F.ln((k + 1) / F.lit(float((totals[i + 1] or 0) + totals[0])))).alias(f"_s{i}")
+        for i, k in enumerate(known)
+    ]
+    tf = docs.select(id_col, F.explode(trigrams(text)).alias("gram")).groupBy(id_col, "gram").agg(F.count(F.lit(1)).alias("tf"))
+    scores = tf.join(grams, "gram").groupBy(id_col).agg(*sums)
+    best = F.array_max(F.array(*[
+        F.struct(
+            (F.ln(F.lit(float(n_texts[x]))) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0))).alias("score"),
+            F.lit(-i).alias("turn"), F.lit(x).alias("lang"),
+        ) for i, x in enumerate(langs)
+    ]))
+    return docs.join(scores, id_col, "left").withColumn("prediction", best["lang"]).drop(*[f"_s{i}" for i in range(len(langs))])

@@ -11,12 +11,13 @@ import json
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bands as bd
 from ..operators import evaluate as ev
 from ..operators import signals as sg
+from ..operators.recommend import dense_index
 from ..session import run_folder
 from ..sources.tables import read_table
 
@@ -208,18 +209,28 @@ def _predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     return IndexToString(inputCol="pred_index", outputCol="prediction", labels=labels).transform(model.transform(df))
 
 
-def _trainable(spark: SparkSession, base_dir: str) -> DataFrame:
-    return features(spark, base_dir).where(
+def _trainable(feats: DataFrame) -> DataFrame:
+    return feats.where(
         F.col("label").isNotNull() & F.col("crossing_rate").isNotNull() & F.col("lpc1").isNotNull()
     )
 
 
+def with_folds(data: DataFrame, folds: int) -> DataFrame:
+    """``data`` with ``fold``: within each label, clips in order of clip_id are dealt to the folds in turn.
+
+    Clips are numbered over all labels at once, so that no task holds a whole label.
+    """
+    keyed = data.withColumn("_key", F.struct("label", "clip_id"))
+    index = dense_index(keyed, "_key", "_i")
+    first = index.groupBy(F.col("_key.label").alias("label")).agg(F.min("_i").alias("_first"))
+    return keyed.join(index, "_key").join(first, "label").withColumn(
+        "fold", ((F.col("_i") - F.col("_first")) % folds).cast("int")).drop("_key", "_i", "_first")
+
+
 def audio_cross_validation(spark: SparkSession, base_dir: str, folds: int = 4, out_dir: str | None = None) -> DataFrame:
     """Stratified k-fold out-of-fold predictions of the clip classifier, with an evaluation report."""
     out = run_folder(spark, "audio_cross_validation", out_dir)
-    data = _trainable(spark, base_dir).withColumn(
-        "fold", ((F.row_number().over(Window.partitionBy("label").orderBy("clip_id")) - 1) % folds).cast("int")
-    ).persist()
+    data = with_folds(_trainable(features(spark, base_dir)).checkpoint(), folds).persist()
     try:
         parts = []
         for k in range(folds):
@@ -240,8 +251,8 @@ def audio_cross_validation(spark: SparkSession, base_dir: str, folds: int = 4, o
 def classify_clips(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Label the unlabelled clips cry or laugh with the classifier fitted on every labelled clip; saves the model."""
     out = run_folder(spark, "classify_clips", out_dir)
-    feats = features(spark, base_dir)
-    model = clip_classifier().fit(_trainable(spark, base_dir))
+    feats = features(spark, base_dir).checkpoint()
+    model = clip_classifier().fit(_trainable(feats))
     model.write().overwrite().save(f"{out}/model")
     todo = feats.where(F.col("label").isNull() & F.col("crossing_rate").isNotNull() & F.col("lpc1").isNotNull())
     return _predict(model, todo).select("clip_id", "prediction")

@@ -123,3 +123,19 @@ c AS (SELECT day, tag, count(*) AS uses FROM u GROUP BY day, tag)
 SELECT day, tag, uses FROM c
 WHERE uses >= 0.01 * (SELECT sum(uses) FROM c c2 WHERE c2.day = c.day)
 """
+
+
+def hashtag_sentiment_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts, mean sentiment class and positive and negative posts of each lower-cased hashtag per UTC day."""
+    return hashtag_sentiment(distinct_posts(spark, base_dir))
+
+
+def hashtag_sentiment(posts: DataFrame) -> DataFrame:
+    """Sentiment per day and hashtag of posts (ts, text, hashtags); a tag counts once per post."""
+    tags = F.array_distinct(F.transform(F.array_compact("hashtags"), F.lower))
+    tagged = posts.select(F.struct(F.to_date("ts").alias("day"), tags.alias("tags")).alias("post"), "text")
+    classes = tx.sentiment(tagged.where(F.size("post.tags") > 0), "post").where("sentiment_class IS NOT NULL")
+    return classes.select("post.day", F.explode("post.tags").alias("tag"), "sentiment_class").groupBy("day", "tag").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.avg("sentiment_class").alias("mean_class"),
+        F.count_if(F.col("sentiment_class") >= 3).alias("n_positive"),
+        F.count_if(F.col("sentiment_class") <= 1).alias("n_negative"))

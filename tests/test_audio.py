@@ -59,3 +59,12 @@ def test_cross_validation_and_classification_run(spark, medium):
     assert cv.count() > 0
     assert set(r.prediction for r in cv.collect()) <= {"cry", "laugh"}
     A.classify_clips(spark, medium).collect()
+
+
+def test_folds_are_dealt_in_turn_within_each_label(spark):
+    clips = [(i, "cry" if i % 3 else "laugh") for i in range(40)]
+    got = {(r.label, r.clip_id): r.fold for r in A.with_folds(
+        spark.createDataFrame(clips, "clip_id long, label string").repartition(7), 4).collect()}
+    for label in ("cry", "laugh"):
+        ids = sorted(i for i, x in clips if x == label)
+        assert [got[label, i] for i in ids] == [n % 4 for n in range(len(ids))]

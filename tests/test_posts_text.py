@@ -1,3 +1,5 @@
+import datetime
+
 from support import assert_matches_sql, rows_of
 
 from ridgeline.plans import posts as P
@@ -53,3 +55,14 @@ def test_sentences_and_sentiment_on_built_rows(spark):
     assert s[1] == (3, 4, "very positive")
     assert s[5] == (-3, 0, "very negative")  # the first piece, before the dots, is longest
     assert s[4] == (0, 2, "neutral")
+
+
+def test_hashtag_sentiment_counts_a_tag_once_per_post(spark):
+    # invented posts for the test
+    day = datetime.datetime(2026, 3, 2, 23, 59)
+    posts = spark.createDataFrame([
+        (day, "I love this great day", ["Food", "food", None]), (day, "terrible awful food", ["FOOD", "x"]),
+        (day, "good", []), (day, None, ["food"]), (day, "good", None),
+    ], "ts timestamp, text string, hashtags array<string>")
+    got = {(str(r.day), r.tag): (r.n_posts, r.n_positive, r.n_negative) for r in P.hashtag_sentiment(posts).collect()}
+    assert got == {("2026-03-02", "food"): (2, 1, 1), ("2026-03-02", "x"): (1, 0, 1)}
