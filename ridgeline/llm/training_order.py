@@ -11,6 +11,7 @@ import uuid
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,12 +85,34 @@ def write_training_order(docs: DataFrame, path: str, tokenizer: str, length: int
             yield pa.RecordBatch.from_arrays([pa.array(permute(at, total, key)), b.column("n_tokens"), b.column("ids")],
                                              names=["slot", "n_tokens", "ids"])
 
+    def bundle(batches):
+        for b in place(batches):
+            slots, ids = b.column("slot").to_numpy(), b.column("ids").to_pylist()
+            order = np.argsort(slots)
+            groups = np.split(order, np.flatnonzero(np.diff(slots[order] // shard_sequences)) + 1) if len(order) else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(slots[g[0]]) // shard_sequences for g in groups], pa.int64()),
+                 pa.array([slots[g].tolist() for g in groups], pa.list_(pa.int64())),
+                 pa.array([zstandard.compress(b"".join(ids[i] for i in g)) for g in groups], pa.binary())],
+                names=["shard", "slots", "ids"])
+
+    def unbundle(batches):
+        for b in batches:
+            for r in b.to_pylist():
+                data, n = zstandard.decompress(r["ids"]), len(r["slots"])
+                size = len(data) // n
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r["shard"]] * n, pa.int64()), pa.array(r["slots"], pa.int64()),
+                     pa.array([data[i * size : (i + 1) * size] for i in range(n)], pa.binary())], names=["shard", "slot", "ids"])
+
     placed = sequences.mapInArrow(place, "slot long, n_tokens long, ids binary").withColumn(
         "shard", F.floor(F.col("slot") / shard_sequences))
     if total:
         shards = -(-total // shard_sequences)
-        (placed.select("shard", "slot", F.col("ids").cast("string").alias("value")).repartition(shards, "shard")
-         .sortWithinPartitions("shard", "slot").select("shard", "value").write.partitionBy("shard").text(path))
+        # sequences bound for one shard travel together, compressed
+        (sequences.mapInArrow(bundle, "shard long, slots array<long>, ids binary").repartition(shards, "shard")
+         .mapInArrow(unbundle, "shard long, slot long, ids binary").sortWithinPartitions("shard", "slot")
+         .select("shard", F.col("ids").cast("string").alias("value")).write.partitionBy("shard").text(path))
     return placed.select("slot", "shard", (F.col("slot") % shard_sequences).alias("position"), "n_tokens",
                          F.crc32("ids").alias("crc32"))
 
