@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import tiktoken
@@ -32,34 +32,36 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
 
 
-#: The same split for texts of common characters only, on which both kinds of class agree.
-_COMMON_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
-_UNCOMMON = re.compile("[^\t\n\r\x20-~\u00a1-\u00b1\u00b4-\u00b8\u00ba\u00bb\u00bf-\u024f\u2010-\u2027]")
+#: A space among other white space, which is merged with what stands before it.
+_JOINED_SPACE = re.compile(r"\s (?!\S)")
 
 
-class _Pieces(dict):
-    """Ids of each piece seen so far; frequent pieces are merged once in a worker."""
+class _Chunks(dict):
+    """Ids, as bytes, of each word with the space before it; frequent ones are encoded once in a worker."""
 
-    def __init__(self, encoding: tiktoken.Encoding, most: int = 400_000):
-        self.encoding, self.most = encoding, most
+    def __init__(self, encoding: tiktoken.Encoding, most: int = 400_000, longest: int = 40):
+        self.encoding, self.most, self.longest = encoding, most, longest
+        self.kind = np.dtype(np.uint16 if encoding.n_vocab <= 1 << 16 else np.uint32)
 
-    def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = tuple(self.encoding.encode_ordinary(piece))
-        if len(self) < self.most:
-            self[piece] = ids
+    def __missing__(self, chunk: str) -> bytes:
+        ids = array(self.kind.char, self.encoding.encode_ordinary(chunk)).tobytes()
+        if len(self) < self.most and len(chunk) <= self.longest:
+            self[chunk] = ids
         return ids
 
 
 @lru_cache(maxsize=2)
-def _pieces(path: str) -> _Pieces:
-    return _Pieces(load_encoding(path))
+def _chunks(path: str) -> _Chunks:
+    return _Chunks(load_encoding(path))
 
 
 def token_ids(text: str | None, path: str, end: int = 0) -> np.ndarray:
-    """Ids of ``text`` (null: empty) followed by the id ``end``, as 16-bit numbers where they fit."""
-    known, text = _pieces(path), text or ""
-    kind = np.uint16 if known.encoding.n_vocab <= 1 << 16 else np.uint32
-    if _UNCOMMON.search(text):
-        return np.append(known.encoding.encode_to_numpy(text, disallowed_special=()), end).astype(kind)
-    pieces = _COMMON_PIECES.findall(text)
-    return np.fromiter(chain(chain.from_iterable(map(known.__getitem__, pieces)), (end,)), kind)
+    """Ids of ``text`` (null: empty) followed by the id ``end``, as 16-bit numbers where they fit.
+
+    No piece reaches over a space that follows a word, so the text is cut there.
+    """
+    known, text = _chunks(path), text or ""
+    last = np.array([end], known.kind).tobytes()
+    whole = "\0" in text or _JOINED_SPACE.search(text)
+    chunks = [text] if whole else text.replace(" ", "\0 ").split("\0")
+    return np.frombuffer(b"".join(map(known.__getitem__, chunks)) + last, known.kind)
