@@ -23,8 +23,17 @@ _BLOCKS = 8
 RADIUS = 31
 _NEAR = np.array([sum(1 << b for b in bits) for n in range(RADIUS // _BLOCKS + 1) for bits in combinations(range(16), n)], np.int64)
 _ONES = np.array([bin(i).count("1") for i in range(1 << 16)], np.uint8)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+
+
+def fold_case(buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts without differences of case in any script, and their new offsets.
+
+    A letter may change its length ("ß" becomes "ss"), but every word keeps its place in order.
+    """
+    data = buf.tobytes()
+    texts = [data[a:b].decode("utf-8", "surrogateescape").casefold().encode("utf-8", "surrogateescape")
+             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+    return np.frombuffer(b"".join(texts), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
 
 
 def word_signs(hashes: np.ndarray) -> np.ndarray:
@@ -42,12 +51,12 @@ class ItemIndex:
     """The benchmark items of one block, ready for lookup in every worker."""
 
     def __init__(self, items: list[tuple[object, str]], size: int = 5):
-        data = [(i, (t or "").encode()) for i, t in items]
+        data = [(i, (t or "").casefold().encode()) for i, t in items]
         buf = np.frombuffer(b"".join(t for _, t in data), np.uint8)
         offsets = np.concatenate([[0], np.cumsum([len(t) for _, t in data])]).astype(np.int64)
         hashes, index, _, _ = shingles(buf, offsets, size)
         starts, ends, first = words(buf, offsets)
-        running = running_signs(span_hashes(prefix_hashes(_LOWER[buf]), starts, ends))
+        running = running_signs(span_hashes(prefix_hashes(buf), starts, ends))
         use = [k for k in range(len(data)) if first[k + 1] - first[k] >= size]
         self.ids = [data[k][0] for k in use]
         self.lengths = np.array([first[k + 1] - first[k] for k in use], np.int64)
@@ -124,7 +133,7 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.75, b
     """Benchmark ``items`` (item_id, text) that occur in ``docs`` (doc_id, text).
 
     Returns doc_id, item_id, similarity, start and end (code points) of the best window for
-    each pair. Items go over the documents in blocks of ``block``, each small enough for every
+    each pair. Case does not matter, in any script. Items go over the documents in blocks of ``block``, each small enough for every
     worker. Items and documents of fewer than ``size`` words match nothing; null texts are
     empty; repeated items count once.
     """
@@ -138,16 +147,21 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.75, b
             index = ItemIndex(chunk, size)
             for rows, buf, offsets in text_slices(batches):
                 out = []
-                hashes, at, _, starts = shingles(buf, offsets, size)
-                _, ends, first = words(buf, offsets)
+                folded, cuts = fold_case(buf, offsets)
+                hashes, at, _, starts = shingles(folded, cuts, size)
+                _, ends, first = words(folded, cuts)
                 docs_hit = np.unique(np.searchsorted(at, index.hits(hashes), side="right") - 1) if index.ids else []
                 for d in docs_hit:
                     own = slice(first[d], first[d + 1])
-                    text = _LOWER[buf[offsets[d] : offsets[d + 1]]]
-                    h = span_hashes(prefix_hashes(text), starts[own] - offsets[d], ends[own] - offsets[d])
+                    h = span_hashes(prefix_hashes(folded[cuts[d] : cuts[d + 1]]), starts[own] - cuts[d], ends[own] - cuts[d])
+                    found = best_windows(index, hashes[at[d] : at[d + 1]], h, similarity, size)
+                    if not found:
+                        continue
+                    text = buf[offsets[d] : offsets[d + 1]]
+                    begins, stops, _ = words(text, np.array([0, len(text)]))
                     letters = np.concatenate([[0], np.cumsum((text & 0xC0) != 0x80)])
-                    for i, (score, w) in best_windows(index, hashes[at[d] : at[d + 1]], h, similarity, size).items():
-                        a, b = starts[own][w] - offsets[d], ends[own][w + index.lengths[i] - 1] - offsets[d]
+                    for i, (score, w) in found.items():
+                        a, b = begins[w], stops[w + index.lengths[i] - 1]
                         out.append((rows.column(0)[int(d)].as_py(), index.ids[i], score, int(letters[a]), int(letters[b])))
                 types = [rows.schema.field(0).type, item_arrow, pa.float64(), pa.int64(), pa.int64()]
                 names = ["doc_id", "item_id", "similarity", "start", "end"]

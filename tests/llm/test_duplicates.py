@@ -74,3 +74,11 @@ def test_passages_are_found_and_their_documents_dropped(spark, docs, texts, no_d
     assert exact.similarity == 1.0 and texts[10][exact.start : exact.end] == passage
     assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == sorted(set(texts) - {10})
     assert find_passages(no_docs, items).count() == 0 and find_passages(docs, items.where("false")).count() == 0
+
+
+def test_passages_in_capitals_are_found(spark):
+    # invented text; capitals of "ß" are two letters
+    passage = "größe läßt être über niño çà señal straße élan où müde öl naïve façade fuß"
+    text = "İ é before " + passage.upper() + " after"
+    got = find_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
+    assert [(r.item_id, r.similarity, text[r.start : r.end]) for r in got] == [(7, 1.0, passage.upper())]
