@@ -1,6 +1,7 @@
 """Benchmark passages in documents: SimHash windows, multi-index lookup and exact similarity.
 
-Windows of an item's own length slide over a document. Two 128-bit fingerprints within the
+Windows of an item's own length slide over a document; a document shorter than the item is
+one window, compared without fingerprints. Two 128-bit fingerprints within the
 radius agree in one of eight blocks up to a few bits, so an index of every such variant
 misses none of them. The weighted 5-word shingles of window and item then decide.
 """
@@ -62,6 +63,11 @@ class ItemIndex:
         self.lengths = np.array([first[k + 1] - first[k] for k in use], np.int64)
         self.bags = [Counter(hashes[index[k] : index[k + 1]].tolist()) for k in use]
         self.marks = np.array([fingerprints(running, first[k : k + 1], n)[0] for k, n in zip(use, self.lengths)], np.uint16).reshape(-1, _BLOCKS)
+        #: the items that hold each shingle
+        self.holders: dict[int, list[int]] = {}
+        for k, bag in enumerate(self.bags):
+            for h in bag:
+                self.holders.setdefault(h, []).append(k)
         self.known = np.unique(np.array([h for bag in self.bags for h in bag], np.uint64))
         self.seen = np.zeros(1 << 20, bool)
         self.seen[(self.known & np.uint64((1 << 20) - 1)).astype(np.int64)] = True
@@ -76,6 +82,16 @@ class ItemIndex:
         at = np.flatnonzero(self.seen[(hashes & np.uint64((1 << 20) - 1)).astype(np.int64)])
         return at[np.isin(hashes[at], self.known)]
 
+    def likeness(self, item: int, hashes: np.ndarray) -> float:
+        """Weighted Jaccard similarity of an item and a window with these shingles."""
+        bag, window = self.bags[item], Counter(hashes.tolist())
+        common = (bag & window).total()
+        return common / (bag.total() + window.total() - common)
+
+    def longer(self, hashes: np.ndarray, length: int) -> list[int]:
+        """Items of more than ``length`` words that have one of the shingles."""
+        return sorted({k for h in set(hashes.tolist()) for k in self.holders.get(h, ()) if self.lengths[k] > length})
+
     def near(self, marks: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         """(window, item) pairs within the radius, for items of ``length`` words."""
         keys = (np.arange(_BLOCKS) << 16) + marks.astype(np.int64)
@@ -121,11 +137,14 @@ def best_windows(index: ItemIndex, hashes: np.ndarray, word_hashes: np.ndarray,
                     own = starts[w : w + 8192]
                     for s, i in zip(*index.near(fingerprints(running, own, n), n)):
                         first = begin + int(own[s])
-                        bag, window = index.bags[i], Counter(hashes[first : first + n - size + 1].tolist())
-                        common = (bag & window).total()
-                        score = common / (bag.total() + window.total() - common)
+                        score = index.likeness(i, hashes[first : first + n - size + 1])
                         if score >= similarity and (score, -first) > (found.get(i, (0, 0))[0], -found.get(i, (0, 0))[1]):
                             found[i] = (score, first)
+    if len(word_hashes) < index.lengths.max():
+        for i in index.longer(hashes[hits], len(word_hashes)):
+            score = index.likeness(i, hashes)
+            if score >= similarity:
+                found[i] = (score, 0)
     return found
 
 
@@ -161,7 +180,7 @@ def find_passages(docs: DataFrame, items: DataFrame, similarity: float = 0.75, b
                     begins, stops, _ = words(text, np.array([0, len(text)]))
                     letters = np.concatenate([[0], np.cumsum((text & 0xC0) != 0x80)])
                     for i, (score, w) in found.items():
-                        a, b = begins[w], stops[w + index.lengths[i] - 1]
+                        a, b = begins[w], stops[min(w + index.lengths[i], len(stops)) - 1]
                         out.append((rows.column(0)[int(d)].as_py(), index.ids[i], score, int(letters[a]), int(letters[b])))
                 types = [rows.schema.field(0).type, item_arrow, pa.float64(), pa.int64(), pa.int64()]
                 names = ["doc_id", "item_id", "similarity", "start", "end"]

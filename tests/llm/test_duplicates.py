@@ -82,3 +82,14 @@ def test_passages_in_capitals_are_found(spark):
     text = "İ é before " + passage.upper() + " after"
     got = find_passages(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([(7, passage)], "item_id long, text string")).collect()
     assert [(r.item_id, r.similarity, text[r.start : r.end]) for r in got] == [(7, 1.0, passage.upper())]
+
+
+def test_documents_shorter_than_the_passage_are_compared_whole(spark):
+    words = [f"w{i}" for i in range(59)]
+    cut = {1: words[:-1], 2: words[1:], 3: words[:46], 4: words[:45], 5: words[:4], 6: words}
+    docs = spark.createDataFrame([(i, " " + " ".join(w) + "\n") for i, w in cut.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    got = {r.doc_id: (r.similarity, r.start, r.end) for r in find_passages(docs, items).collect()}
+    # 59 words have 55 shingles; 46 words have 42 of them, and 45 words 41, which is too few
+    assert got == {i: (n / 55, 1, 1 + len(" ".join(cut[i]))) for i, n in {1: 54, 2: 54, 3: 42, 6: 55}.items()}
+    assert [r.doc_id for r in drop_contaminated(docs, items).orderBy("doc_id").collect()] == [4, 5]
