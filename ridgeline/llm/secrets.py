@@ -38,7 +38,9 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     fails = (F.col("kind") == "assign") & (F.length(F.regexp_extract("value", _ASSIGN, 2)) < 6)
     found = found.withColumns({"strong": F.col("kind").isin(*_STRONG), "kind": F.when(fails, None).otherwise(F.col("kind"))})
     found = saved(found.withColumns({"role": roles[F.col("kind")], "cell": F.floor(F.col("start") / scope)}), "secret-parts")
-    weak = found.where("kind is not null and not strong")
+    # a weak part may cross into other cells, and each of them can hold its complement's reach
+    weak = found.where("kind is not null and not strong").withColumn(
+        "cell", F.explode(F.sequence(F.col("cell"), F.floor(F.col("end") / scope))))
     # a role's outermost parts in a cell decide for all of them
     cells = found.where("kind is not null").groupBy("row", "cell", "role").agg(
         F.min("start").alias("first"), F.max("end").alias("last"))
@@ -46,9 +48,9 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
                         F.explode(F.sequence(F.col("cell") - 1, F.floor(F.col("last") / scope) + 1)).alias("cell"))
     linked = weak.join(near, ["row", "cell"]).where(
         (F.col("other") == F.when(F.col("role") == "secret", "name").otherwise("secret")) & (F.col("first") - F.col("end") <= scope) & (F.col("start") - F.col("last") <= scope))
-    linked = linked.select(weak.columns).distinct()
+    linked = linked.select(weak.columns).drop("cell").distinct()
     nothing = found.select("row", "doc_id").distinct()
-    spans = found.where("strong and kind is not null").unionByName(linked).drop("role", "cell", "doc_id")
+    spans = found.where("strong and kind is not null").drop("cell").unionByName(linked).drop("role", "doc_id")
     return nothing.join(spans, "row", "left")
 
 
