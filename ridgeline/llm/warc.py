@@ -55,12 +55,13 @@ def record(page_id, url: str | None, payload: bytes, digest: str, refers_to, dat
     return out
 
 
-def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 100) -> None:
+def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z", least_bytes: int = 100, pages_per_file: int = 20000) -> None:
     """Write a record for each row of ``pages`` (page_id, url, html) to archives below ``path``.
 
     A null html is an empty payload. Of pages with equal payloads of at least ``least_bytes``
     the smallest page_id is a response and the others are revisits that refer to it; rows
-    that repeat this page_id are responses as well, and so are pages without an id.
+    that repeat this page_id are responses as well, and so are pages without an id. A file
+    holds up to ``pages_per_file`` pages of a task, each with all its segments.
     """
     bound_batches(pages.sparkSession)
     html = F.coalesce("html", F.lit(""))
@@ -72,11 +73,12 @@ def write_warc(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z",
 
     def pack(batches):
         for b in batches:
-            members = [m for r in b.to_pylist() for m in record(r["page_id"], r["url"], r["html"].encode(), r["digest"], r["refers_to"], date)]
-            yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], names=["member"])
+            # a page is one row, so that its segments stay in one file
+            pages = [b"\0".join(record(r["page_id"], r["url"], r["html"].encode(), r["digest"], r["refers_to"], date)) for r in b.to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(pages, pa.binary())], names=["members"])
 
-    members = rows.join(again, ["page_id", "digest"], "left").mapInArrow(pack, "member binary")
-    members.select(F.col("member").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", 20000).text(path)
+    packed = rows.join(again, ["page_id", "digest"], "left").mapInArrow(pack, "members binary")
+    packed.select(F.col("members").cast("string")).write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_file).text(path)
 
 
 def members(data: memoryview) -> Iterator[tuple[dict[str, str], bytes]]:

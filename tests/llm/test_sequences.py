@@ -62,6 +62,15 @@ def test_archives_read_back(spark, tmp_path):
         assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
 
 
+def test_segments_of_a_page_share_a_file(spark, tmp_path):
+    html = {1: "small", 2: "é" * (9 << 20), 3: "x" * (9 << 20)}
+    pages = spark.createDataFrame(list(html.items()), "page_id long, html string").selectExpr("page_id", "null as url", "html").coalesce(1)
+    write_warc(pages, str(tmp_path / "warc"), pages_per_file=1)
+    assert len(list((tmp_path / "warc").glob("part-*"))) == 3
+    got = read_warc(spark, str(tmp_path / "warc")).collect()
+    assert {r.page_id: r.payload_bytes for r in got if r.valid} == {i: len(h.encode()) for i, h in html.items()}
+
+
 def test_differing_paragraphs_are_counted(spark):
     rng = random.Random(5)
     rows = []
