@@ -144,10 +144,11 @@ def repeated_spans(docs: DataFrame, least: int = 400, group_limit: int = 500) ->
     around = saved(found.groupBy("anchor", "around").agg(F.count("*").alias("n"), F.min(place).alias("p")), "surroundings")
     mixed = around.groupBy("anchor").agg(F.count("*").alias("kinds"), F.min("n").alias("least")).where("kinds > 1 and least = 1")
     unlike = around.join(mixed.select("anchor", "kinds"), "anchor")
-    wanted = unlike.groupBy("p.doc_id", "p.key").agg(
+    wanted = unlike.groupBy(F.col("p.doc_id").alias("id"), F.col("p.key").alias("hash")).agg(
         F.collect_list(F.struct("anchor", "kinds", "n", "p.pos", "p.ahead", "p.behind")).alias("wanted"))
     bytes_ = F.col("text").cast("binary")
-    cut = docs.join(wanted, ["doc_id", "key"]).select("doc_id", "key", bytes_.alias("text"), F.explode("wanted").alias("w")).select(
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("hash"))
+    cut = docs.join(wanted, same).select("doc_id", "key", bytes_.alias("text"), F.explode("wanted").alias("w")).select(
         "doc_id", "key", "w.*", F.substring("text", F.col("w.pos") - F.col("w.ahead") + 1, F.col("w.ahead") + F.col("w.behind")).alias("text"))
     cut = saved(cut.distinct(), "passages")
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -210,7 +211,7 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
 
     Every copy goes, the first as well. Returns (doc_id, n_bytes, kept, removed): the remaining
     bytes joined together and the removed runs as (start, end). A null text is empty; rows
-    that repeat a doc_id are documents of their own.
+    that repeat a doc_id or have none are documents of their own.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     keyed = docs.select("doc_id", F.xxhash64("text").alias("key"), "text").where("text is not null")

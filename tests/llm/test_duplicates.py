@@ -63,6 +63,16 @@ def test_repeats_are_removed_everywhere(docs, texts, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_repeats_in_documents_without_an_id_are_removed(spark):
+    # invented texts that share only the passage
+    part = lambda name, n: "".join(f"{name}{i}{name} " for i in range(n))
+    passage = part("shared", 60)
+    rows = [(None, part("a", 90) + passage + part("b", 90)), (1, part("c", 90) + passage + part("d", 90)), (None, part("e", 200))]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    # the blank before the passage is common to both as well
+    assert sorted((bytes(r.kept).decode(), r.doc_id) for r in got) == sorted((t.replace(" " + passage, ""), i) for i, t in rows)
+
+
 def test_passages_are_found_and_their_documents_dropped(spark, docs, texts, no_docs):
     passage = " ".join(texts[10].split()[500:540])
     changed = " ".join(texts[10].split()[900:960] + ["other"])
