@@ -1,8 +1,8 @@
 """Jobs over the post stream: clean ingestion, sliding-window word counts and trends, training
 capture by hashtag, tagged-post capture, and streaming topic ratings.
 
-Redeliveries share a post_id and are dropped by keyed streaming state bounded by the
-36-hour late limit. Windowed counts are kept as per-slot partials appended per batch,
+Redeliveries share a post_id and are dropped by keyed streaming state, whatever their
+delay. Windowed counts are kept as per-slot partials appended per batch,
 so late posts only add partials and no per-window state is held; windows are sums of
 three slots.
 """
@@ -21,7 +21,6 @@ from ..streaming import runner
 from . import topics as tp
 
 POST_COLUMNS = ["post_id", "user_id", "ts", "lang", "text", "hashtags", "is_repost", "is_reply", "has_link", "has_image"]
-LATE_LIMIT = "36 hours"
 WINDOW, SLIDE = "6 seconds", "2 seconds"
 COUNT_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
@@ -72,11 +71,6 @@ PARTIAL_SCHEMA = T.StructType([
 ])
 
 
-def deduplicated_posts(posts: DataFrame, late: str = LATE_LIMIT) -> DataFrame:
-    """Posts with redeliveries dropped; the watermark bounds the deduplication state to the late limit."""
-    return posts.withWatermark("ts", late).dropDuplicates(["post_id", "ts"])
-
-
 def slot_partials(posts: DataFrame) -> DataFrame:
     """slot, word, n, hour: token counts per 2-second slot of a batch of posts.
 
@@ -134,10 +128,19 @@ def _closing(hi: int | None) -> int | None:
 
 def run_window_stream(spark: SparkSession, base_dir: str, out: str, k: int | None,
                       max_files_per_trigger: int | None) -> None:
-    """Stream posts into slot partials; with ``k``, also publish the top ``k`` of every window that closes."""
-    posts = deduplicated_posts(_posts(spark, base_dir, max_files_per_trigger))
+    """Stream posts into slot partials; with ``k``, also publish the top ``k`` of every window that closes.
+
+    Posts that miss a published window are then recorded below ``late``.
+    """
+    runner.use_rocksdb_state(spark)
+    posts = _posts(spark, base_dir, max_files_per_trigger).dropDuplicates(["post_id"])
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        count_batch(df, batch_id)
+        df.unpersist()
+
+    def count_batch(df: DataFrame, batch_id: int) -> None:
         partials = slot_partials(df)
         # a file per hour of activity and batch: few files, and no task that holds a whole day
         hour = F.floor(F.col("slot") * SLOT_SECONDS / 3600)
@@ -151,6 +154,9 @@ def run_window_stream(spark: SparkSession, base_dir: str, out: str, k: int | Non
         if k is None:
             return
         lo_w, hi_w = _closing(prev_hi), _closing(hi)
+        if lo_w is not None:
+            closed = F.timestamp_seconds(F.lit((lo_w + SLOTS_PER_WINDOW) * SLOT_SECONDS))
+            runner.write_batch(df.where(F.col("ts") < closed), f"{out}/late", batch_id)
         if hi_w is None or (lo_w is not None and hi_w <= lo_w):
             ranked = spark.createDataFrame([], rank_windows(spark.createDataFrame([], COUNT_SCHEMA), k).schema)
         else:
@@ -172,7 +178,7 @@ def windowed_word_counts(spark: SparkSession, base_dir: str, out_dir: str | None
     """Token counts per sliding 6-second window (every 2 seconds) over the post stream.
 
     The stream appends per-slot partial counts; the windows are summed from them, so a
-    post up to 36 hours late still lands in its windows and no window state is kept.
+    post lands in its windows however late it is, and no window state is kept.
     """
     out = run_folder(spark, "windowed_word_counts", out_dir)
     run_window_stream(spark, base_dir, out, None, max_files_per_trigger)
@@ -203,7 +209,8 @@ def trending_words(spark: SparkSession, base_dir: str, k: int = 20, out_dir: str
 
     A window closes when the newest post seen is more than 36 hours past its end; each
     batch publishes the windows it closed. Windows still open when the table is drained
-    are ranked from the partials at the end.
+    are ranked from the partials at the end. Posts that come after one of their windows
+    was published don't change it; they are kept in the folder ``late`` of the output.
     """
     out = run_folder(spark, "trending_words", out_dir)
     run_window_stream(spark, base_dir, out, k, max_files_per_trigger)

@@ -122,3 +122,18 @@ def test_windows_close_across_batches_and_publish_once(spark):
         got_by[w][r.word] = r.n
         assert r.distinct_words == len(want[w])
     assert dict(got_by) == dict(want)
+
+
+def test_posts_after_the_late_limit_are_counted_or_recorded(spark):
+    import datetime
+
+    base = datetime.datetime(2026, 3, 2, 12, 0, 0)
+    # made-up posts for the test, one file and batch each; the last is 60 hours late
+    folder, out = tempfile.mkdtemp(prefix="poststream-"), tempfile.mkdtemp(prefix="trends-")
+    for pid, hours, text in [(1, 60, "new"), (2, 61, "newer"), (3, 0, "late")]:
+        row = (pid, 1, base + datetime.timedelta(hours=hours), "en", text, [], False, False, False, False)
+        spark.createDataFrame([row], S.SCHEMAS["posts"]).coalesce(1).write.mode("append").parquet(f"{folder}/posts.parquet")
+    counts = S.windowed_word_counts(spark, folder, max_files_per_trigger=1).groupBy("word").agg(F.sum("n").alias("n")).collect()
+    assert {r.word: r.n for r in counts} == {"new": 3, "newer": 3, "late": 3}
+    assert {r.word for r in S.trending_words(spark, folder, out_dir=out, max_files_per_trigger=1).collect()} == {"new", "newer"}
+    assert [r.text for r in spark.read.parquet(f"{out}/late").collect()] == ["late"]
