@@ -31,11 +31,13 @@ def leaf_hash(columns: list[str | Column] | tuple[str | Column, ...] = _COLUMNS)
 def _with_siblings(nodes: DataFrame) -> DataFrame:
     """Nodes (tree, pos, n, hash) with their run, their slot in it and the hashes left and right of them there."""
     nodes = nodes.withColumns({"run": F.shiftright("pos", 4), "slot": F.col("pos") % _FAN})
-    nodes = nodes.withColumn("length", F.least(F.lit(_FAN), F.col("n") - F.col("run") * _FAN))
     order = Window.partitionBy("tree", "run").orderBy("pos")
-    left = [F.when(F.col("slot") >= k, F.lag("hash", k).over(order)) for k in range(_FAN - 1, 0, -1)]
-    right = [F.when(F.col("slot") + k < F.col("length"), F.lead("hash", k).over(order)) for k in range(1, _FAN)]
-    return nodes.withColumns({"left": F.concat_ws("", *left), "right": F.concat_ws("", *right)}).drop("length", "pos")
+    before = F.array(*[F.lag("hash", k).over(order) for k in range(_FAN - 1, 0, -1)])
+    after = F.array(*[F.lead("hash", k).over(order) for k in range(1, _FAN)])
+    length = F.least(F.lit(_FAN), F.col("n") - F.col("run") * _FAN)
+    left = F.slice(before, (_FAN - F.col("slot")).cast("int"), F.col("slot").cast("int"))
+    right = F.slice(after, 1, (length - F.col("slot") - 1).cast("int"))
+    return nodes.withColumns({"left": F.array_join(left, ""), "right": F.array_join(right, "")}).drop("pos")
 
 
 def _levels(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
@@ -76,7 +78,7 @@ def manifest(docs: DataFrame, columns: list[str] | tuple[str, ...] = _COLUMNS, s
     """
     named = F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit(""))
     rows = docs.select(F.col(key).alias("key"), named.alias("tree"), leaf_hash(columns).alias("hash"), F.struct(F.lit(0), *keep).alias("kept"))
-    levels, tops = _levels(ranked(rows, "tree", ["key", "hash"]))
+    levels, tops = _levels(ranked(saved(rows, "leaves"), "tree", ["key", "hash"]))
     tops = tops.select(F.lit(0).alias("all"), F.col("tree").alias("source"), "hash")
     upper, root = _levels(ranked(tops, "all", ["source"]).withColumnRenamed("all", "tree"))
     root = root.select("tree", F.col("hash").alias("root"), _no_steps().alias("steps"))
