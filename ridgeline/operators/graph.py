@@ -8,9 +8,11 @@ smaller degree, so a hub with millions of friends costs no more than its partner
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .pairs import pairs_within
+
 
 def directed_pairs(lines: DataFrame, user: str = "user_id", friends: str = "friends") -> DataFrame:
     """(src, dst) for every friend listed on a line, self-pairs dropped (repeats kept)."""
@@ -66,3 +68,33 @@ def common_friends(edges: DataFrame) -> DataFrame:
         )
         .withColumn("n_common", F.size("common").cast("int"))
     )
+
+
+def suggested_friends(edges: DataFrame, k: int = 10, least: int = 2, hub: int = 1000) -> DataFrame:
+    """For each user the ``k`` non-friends with the most common friends: user_id, rank, suggested_id, n_common.
+
+    Candidates have ``least`` (two or more) common friends; ties go to the smaller id. The pairs
+    of a user's friends are counted one by one only for users with up to ``hub`` friends. Two
+    people who both know a hub need another common friend: either an ordinary user, who
+    yields the pair, or a second hub, so that only people who know the same two hubs are
+    paired. Hubs are then counted by comparing the short lists of hubs that both know.
+    """
+    if least < 2:
+        raise ValueError("candidates need at least two common friends")
+    adj = neighbours(edges)
+    hubs = adj.groupBy("x").count().where(F.col("count") > hub).select("x")
+    known = adj.join(hubs, "x", "left_semi").groupBy(F.col("y").alias("user")).agg(F.sort_array(F.collect_list("x")).alias("hubs")).checkpoint()
+    shared = known.where(F.size("hubs") > 1).select(F.col("user").alias("y"), F.posexplode("hubs").alias("i", "x"), "hubs").select(
+        "x", F.explode(F.slice("hubs", F.col("i") + 2, F.size("hubs"))).alias("other"), "y")
+    ordinary = pairs_within(adj.join(hubs, "x", "left_anti"), ["x"], "y").select("a", "b", F.lit(1).alias("n"))
+    by_hubs = pairs_within(shared, ["x", "other"], "y").select("a", "b", F.lit(0).alias("n"))
+    counts = ordinary.union(by_hubs).groupBy(F.col("a.y").alias("user_a"), F.col("b.y").alias("user_b")).agg(F.sum("n").alias("n"))
+    for side in ("a", "b"):
+        counts = counts.join(known.select(F.col("user").alias(f"user_{side}"), F.col("hubs").alias(f"hubs_{side}")), f"user_{side}", "left")
+    both = F.coalesce(F.size(F.array_intersect("hubs_a", "hubs_b")), F.lit(0))
+    pairs = counts.select("user_a", "user_b", (F.col("n") + F.greatest(both, F.lit(0))).alias("n_common")).where(F.col("n_common") >= least)
+    pairs = pairs.join(edges, ["user_a", "user_b"], "left_anti").checkpoint()
+    each = pairs.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("suggested_id"), "n_common").union(
+        pairs.select("user_b", "user_a", "n_common"))
+    order = Window.partitionBy("user_id").orderBy(F.desc("n_common"), "suggested_id")
+    return each.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("user_id", "rank", "suggested_id", "n_common")

@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(p)
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file, in whichever store it lies."""
+    files, p = _located(spark, path)
+    return files.exists(p) and files.getFileStatus(p).isFile()
+
+
 def input_key(spark: SparkSession, *paths: str) -> str:
     """A key that changes when a file below ``paths`` is added, removed or rewritten; no content is read."""
     files = spark.read.format("binaryFile").load(list(paths))

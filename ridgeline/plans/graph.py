@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import graph as g
 from ..session import run_folder
+from ..sources.files import read_adjacency
 from ..sources.tables import read_table
 
 
@@ -59,3 +60,13 @@ SELECT e.a AS user_a, e.b AS user_b,
        CAST(count(c.c) AS INTEGER) AS n_common
 FROM e LEFT JOIN c USING (a, b) GROUP BY e.a, e.b
 """
+
+
+def friend_suggestions(spark: SparkSession, lines_path: str, out_dir: str | None = None) -> DataFrame:
+    """People each user may know, from text lines 'user friend friend ...'; written as a table."""
+    out = run_folder(spark, "friend_suggestions", out_dir)
+    lines = read_adjacency(spark, lines_path).select(
+        F.col("user_id").cast("bigint").alias("user_id"), F.col("friends").cast("array<bigint>").alias("friends"))
+    g.undirected_edges(g.directed_pairs(lines)).write.mode("overwrite").parquet(f"{out}/edges")
+    g.suggested_friends(spark.read.parquet(f"{out}/edges")).write.mode("overwrite").parquet(f"{out}/suggestions")
+    return spark.read.parquet(f"{out}/suggestions")

@@ -6,11 +6,11 @@ schema keeps jobs independent of what a writer inferred and fails loudly on drif
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from ..operators.stages import is_single_file
+
 _L, _I, _D, _S, _B, _TS = T.LongType(), T.IntegerType(), T.DoubleType(), T.StringType(), T.BooleanType(), T.TimestampType()
 
 
@@ -104,7 +104,7 @@ def read_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base_dir, name)
-    if os.path.isfile(path):
+    if is_single_file(spark, path):
         # a single-file table: watch its folder for files of that name
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir.rstrip("/"))
     return reader.parquet(path)

@@ -137,3 +137,9 @@ def test_posts_after_the_late_limit_are_counted_or_recorded(spark):
     assert {r.word: r.n for r in counts} == {"new": 3, "newer": 3, "late": 3}
     assert {r.word for r in S.trending_words(spark, folder, out_dir=out, max_files_per_trigger=1).collect()} == {"new", "newer"}
     assert [r.text for r in spark.read.parquet(f"{out}/late").collect()] == ["late"]
+
+
+@pytest.mark.parametrize("name", ["tagged_post_capture", "ingest_posts"])
+def test_streams_read_single_files_of_any_store(spark, small, name):
+    plain, uri = (rows_of(getattr(S, name)(spark, where)) for where in (small, f"file://{small}"))
+    assert plain and plain == uri
