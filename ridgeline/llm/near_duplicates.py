@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.components import components
 from ridgeline.llm.hashing import mix, shingles, text_slices
-from ridgeline.llm.tables import bound_batches, documents, saved
+from ridgeline.llm.tables import bound_batches, columns_of, discard, documents, saved
 
 _BINS = 128
 _WIDTH = 4
@@ -96,15 +96,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (total - common)).select("a", "b")
 
 
-def _may_be_similar(percent: int) -> Column:
-    """Whether the sets of a bucket's member and its centre ``c`` can reach ``percent`` of their union.
+def _may_be_similar(pairs: DataFrame, about: DataFrame, percent: int) -> DataFrame:
+    """Those ``pairs`` (a, b) whose sets can reach ``percent`` of their union, by their sizes and parities.
 
     Shingles common to both sets cancel out between their parities, so the bits that differ
     are at most the shingles that differ. No similar pair is lost.
     """
-    bits = [F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("c.parity")[i])) for i in range(_PARITY_BITS // 64)]
-    differ = F.greatest(sum(bits[1:], bits[0]), F.abs(F.col("n") - F.col("c.n")))
-    return (100 + percent) * differ <= (100 - percent) * (F.col("n") + F.col("c.n"))
+    for side in "ab":
+        pairs = pairs.join(about.select(F.col("id").alias(side), F.struct("n", "parity").alias(f"of_{side}")), side)
+    bits = [F.bit_count(F.col("of_a.parity")[i].bitwiseXOR(F.col("of_b.parity")[i])) for i in range(_PARITY_BITS // 64)]
+    n_a, n_b = F.col("of_a.n"), F.col("of_b.n")
+    differ = F.greatest(sum(bits[1:], bits[0]), F.abs(n_a - n_b))
+    return pairs.where((100 + percent) * differ <= (100 - percent) * (n_a + n_b)).select("a", "b")
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
@@ -128,27 +131,30 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
         F.min("id").alias("rep"), F.first("parity").alias("parity"), F.first("bands").alias("bands"))
     members = unique.select(F.col("rep").alias("id"), F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    rows = saved(members.join(shared, "band"), "buckets")
-    weight = rows.groupBy("id").agg(F.sum("members").alias("weight"))
-    about = unique.select(F.col("rep").alias("id"), F.col("n_shingles").alias("n"), "parity").join(weight, "id")
-    rows = saved(rows.drop("members").join(about, "id").withColumn("component", F.col("id")), "buckets")
+    found = saved(members.join(shared, "band"), "buckets")
+    weight = found.groupBy("id").agg(F.sum("members").alias("weight"))
+    rows = saved(found.drop("members").join(weight, "id").withColumn("component", F.col("id")), "buckets")
+    about = saved(unique.select(F.col("rep").alias("id"), F.col("n_shingles").alias("n"), "parity").join(weight, "id", "left_semi"), "parities")
     sets = saved(shingle_sets(docs.join(weight.select("id"), "id", "left_semi").dropDuplicates(["id"]), size), "shingle-sets")
+    discard(found)
     links, centres = None, 1
     while links is None or not rows.isEmpty():
         order = Window.partitionBy("band").orderBy(F.desc("weight"), F.hash("id"), "id")
         chosen = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= centres)
-        chosen = saved(chosen.select("band", F.struct("id", "n", "parity", "component").alias("c")), "centres")
-        pairs = rows.join(chosen, "band").where(
-            (F.col("component") != F.col("c.component")) & _may_be_similar(percent)
-        ).select(F.col("c.id").alias("a"), F.col("id").alias("b")).distinct()
-        found = saved(_similar(pairs, sets, percent), "links")
-        rows = rows.join(chosen.select("band", F.col("c.id").alias("id")), ["band", "id"], "left_anti")
+        chosen = saved(chosen.select("band", F.struct("id", "component").alias("c")), "centres")
+        pairs = rows.join(chosen, "band").where(F.col("component") != F.col("c.component")).select(
+            F.col("c.id").alias("a"), F.col("id").alias("b")).distinct()
+        found = saved(_similar(_may_be_similar(pairs, about, percent), sets, percent), "links")
+        rest = rows.join(chosen.select("band", F.col("c.id").alias("id")), ["band", "id"], "left_anti")
         if links is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)
-            rows = rows.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        rows = saved(_mixed(rows), "buckets")
+            rest = rest.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        rest = saved(_mixed(rest), "buckets")
+        discard(rows, chosen)
+        rows = rest
         centres *= 16
+    discard(rows, about, sets)
     groups = groups.withColumnRenamed("id", "rep")
     named = unique.drop("parity", "bands").join(groups, "rep", "left")
     return (sketch.drop("parity", "bands").join(named, key, "left")
@@ -173,6 +179,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = saved(near_duplicate_groups(docs.select(F.col("doc_id").alias("id"), "text")), "groups")
     dropped = groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
     repeated = groups.groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(columns_of(docs))
+    once = kept.join(repeated, "doc_id", "left_semi").select(columns_of(docs)).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(columns_of(docs)).union(once)

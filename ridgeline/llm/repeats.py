@@ -131,7 +131,7 @@ def compare_block(groups: np.ndarray, texts: list[bytes], ahead: np.ndarray, lea
     return np.split(start[order], np.searchsorted(who[order], np.arange(1, len(texts))))
 
 
-def repeated_spans(docs: DataFrame, least: int = 400, group_limit: int = 500) -> DataFrame:
+def repeated_spans(docs: DataFrame, least: int = 400, group_limit: int = 20_000) -> DataFrame:
     """Byte spans of ``docs`` (doc_id, key, text) covered by ``least`` bytes that also start elsewhere.
 
     Returns (doc_id, key, spans), spans being (start, end) pairs that may overlap. An anchor with
@@ -240,7 +240,11 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All documents stripped of 400-byte repeats: sizes, removed runs and checksum of the rest."""
+    """All documents stripped of 400-byte repeats: sizes, removed runs, checksum and text of the rest.
+
+    Where a cut leaves part of a character, the text has a replacement mark in its place.
+    """
     size = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return remove_repeats(documents(spark, base_dir)).select(
-        "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

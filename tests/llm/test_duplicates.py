@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.decontamination import drop_contaminated, find_passages
 from ridgeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
-from ridgeline.llm.repeats import remove_repeats, repeated_suffixes
+from ridgeline.llm.repeats import remove_repeats, repeated_spans, repeated_suffixes
 
 _UPPER = {c: c + 32 for c in range(65, 91)}
 
@@ -35,6 +35,8 @@ def test_one_document_of_each_group_stays(docs, no_docs):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 4, 5, 6, 8, 9, 10, 11, 12]
     assert drop_near_duplicates(no_docs).count() == 0
+    dotted = docs.withColumnRenamed("kind", "a.b`c")
+    assert drop_near_duplicates(dotted).columns == dotted.columns
 
 
 def test_suffixes_with_common_prefixes_of_the_least_length():
@@ -63,6 +65,15 @@ def test_repeats_are_removed_everywhere(docs, texts, no_docs):
     assert remove_repeats(no_docs).count() == 0
 
 
+def test_frequent_anchors_give_the_same_spans(docs):
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("key"), "text").where("text is not null")
+
+    def covered(spans):
+        return {r.doc_id: {k for s in r.spans for k in range(s.start, s.end)} for r in spans.collect()}
+
+    assert covered(repeated_spans(keyed, group_limit=1)) == covered(repeated_spans(keyed))
+
+
 def test_repeats_in_documents_without_an_id_are_removed(spark):
     # invented texts that share only the passage
     part = lambda name, n: "".join(f"{name}{i}{name} " for i in range(n))
