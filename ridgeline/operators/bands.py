@@ -96,3 +96,40 @@ def area_moments(bands: DataFrame, surface: str = "mfcc") -> DataFrame:
         (F.col("m20") - F.col("centroid_frame") * F.col("m10")).alias("mu20"),
         (F.col("m02") - F.col("centroid_coef") * F.col("m01")).alias("mu02"),
     )
+
+
+def note_frequencies(sample_rate: float, lowest: float = 110.0, steps: int = 12) -> np.ndarray:
+    """Frequencies of the notes from ``lowest`` up to below half the sample rate, ``steps`` to the octave."""
+    notes = lowest * 2.0 ** (np.arange(max(0, int(np.ceil(steps * np.log2(max(sample_rate / 2 / lowest, 1.0)))) + 1)) / steps)
+    return notes[notes < sample_rate / 2]
+
+
+def note_energies(samples_with_rate: DataFrame, lowest: float = 110.0, steps: int = 12, block: int = 1 << 16) -> DataFrame:
+    """clip_id, note, frequency, energy: constant-Q energy of every note, averaged over its windows.
+
+    A note's windows are as long as it takes to tell it from the next note, so lower notes
+    have longer ones; they follow each other from position 0 to the clip's last sample, and
+    missing samples count as 0. ``samples_with_rate`` has clip_id, pos, amp and sample_rate.
+    Clips are cut into blocks of positions, and a window's sum is put together from its blocks.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for clip, rate, xs in zip(b["clip_id"], b["sample_rate"], b["xs"]):
+                pos = np.array([x["pos"] for x in xs], np.int64)
+                amp = np.array([x["amp"] for x in xs])
+                for note, f in enumerate(note_frequencies(rate, lowest, steps)):
+                    width = round(rate / (f * (2 ** (1 / steps) - 1)))
+                    turn = amp * np.exp(-2j * np.pi * f / rate * pos)
+                    windows, inverse = np.unique(pos // width, return_inverse=True)
+                    yield pd.DataFrame({
+                        "clip_id": clip, "note": np.int32(note), "frequency": f, "width": width, "window": windows,
+                        "re": np.bincount(inverse, turn.real), "im": np.bincount(inverse, turn.imag), "last": pos.max()})
+
+    blocks = samples_with_rate.groupBy("clip_id", "sample_rate", F.floor(F.col("pos") / block).alias("_b")).agg(
+        F.collect_list(F.struct("pos", "amp")).alias("xs")).select("clip_id", "sample_rate", "xs")
+    parts = blocks.mapInPandas(run, "clip_id long, note int, frequency double, width long, window long, re double, im double, last long")
+    windows = parts.groupBy("clip_id", "note", "frequency", "width", "window").agg(
+        F.sum("re").alias("re"), F.sum("im").alias("im"), F.max("last").alias("last"))
+    energy = (F.pow("re", 2) + F.pow("im", 2)) * F.pow(2 / F.col("width"), 2)
+    return windows.groupBy("clip_id", "note", "frequency", "width").agg(F.sum(energy).alias("e"), F.max("last").alias("last")).select(
+        "clip_id", "note", "frequency", F.round(F.col("e") / (F.floor(F.col("last") / F.col("width")) + 1), 9).alias("energy"))

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
@@ -101,3 +103,55 @@ def fit_kmeans(points: DataFrame, features: str, k: int, max_iter: int, seed: in
 
 def vector_of(*cols: str) -> VectorAssembler:
     return VectorAssembler(inputCols=list(cols), outputCol="features", handleInvalid="error")
+
+
+def nearest_by_rows(centres: np.ndarray):
+    """A function of an array column: struct (cluster, distance) of the nearest of ``centres``, found for many rows at once."""
+    @F.pandas_udf("cluster int, distance double")
+    def nearest_of(points: pd.Series) -> pd.DataFrame:
+        x = np.stack(points.to_numpy())
+        distance = np.stack([((x - c) ** 2).sum(axis=1) for c in centres], axis=1)
+        return pd.DataFrame({"cluster": distance.argmin(axis=1).astype(np.int32), "distance": distance.min(axis=1)})
+
+    return nearest_of
+
+
+def nested_kmeans(points: DataFrame, features: str, most: int, max_iter: int = 50, gain: float = 1e-3) -> list[tuple[np.ndarray, float]]:
+    """(centres, cost) for 1 to ``most`` clusters of the equally long arrays in ``features``.
+
+    One cluster has the mean of all points. Each further fit starts from the centres before it
+    and the point farthest from them, so that cost never rises with the number of clusters. A
+    fit ends when an iteration saves less than ``gain`` of the cost, or after ``max_iter``. Only
+    sums per cluster and dimension leave the tasks. Without points there are no fits.
+    """
+    first = points.select(F.size(features)).first()
+    if first is None:
+        return []
+    x = F.col(features)
+    means = [F.avg(x[i]) for i in range(first[0])]
+
+    def assigned(centres: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+        """Means of the clusters, the cost of ``centres`` and the point farthest from them."""
+        near = points.select(features, nearest_by_rows(centres)(x).alias("near"))
+        rows = near.groupBy("near.cluster").agg(
+            F.sum("near.distance").alias("cost"), F.max(F.struct("near.distance", features)).alias("far"), F.array(*means).alias("mean")).collect()
+        moved = centres.copy()
+        for r in rows:
+            moved[r["cluster"]] = r["mean"]
+        return moved, sum(r["cost"] for r in rows), np.array(max(tuple(r["far"]) for r in rows)[1])
+
+    centres = np.array([points.agg(F.array(*means)).first()[0]])
+    fits: list[tuple[np.ndarray, float]] = []
+    while len(fits) < most:
+        moved, cost, far = assigned(centres)
+        for _ in range(max_iter if len(centres) > 1 else 0):
+            after, lower, farther = assigned(moved)
+            if lower > cost:
+                break
+            done = cost - lower <= gain * cost
+            centres, moved, cost, far = moved, after, lower, farther
+            if done:
+                break
+        fits.append((centres, cost))
+        centres = np.vstack([centres, far])
+    return fits

@@ -7,11 +7,12 @@ before any feature. A clip is known by label and file name together.
 from __future__ import annotations
 
 import json
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bands as bd
@@ -20,6 +21,7 @@ from ..operators import signals as sg
 from ..operators.recommend import dense_index
 from ..session import run_folder
 from ..sources.tables import read_table
+from ..sources.wave import read_levels
 
 FEATURES = ["crossing_rate", "lpc1"]
 
@@ -256,3 +258,70 @@ def classify_clips(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     model.write().overwrite().save(f"{out}/model")
     todo = feats.where(F.col("label").isNull() & F.col("crossing_rate").isNotNull() & F.col("lpc1").isNotNull())
     return _predict(model, todo).select("clip_id", "prediction")
+
+
+def clip_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which musical notes sound in each clip: constant-Q energy per semitone from 110 Hz up."""
+    rates = read_table(spark, base_dir, "clips").select("clip_id", "sample_rate")
+    return bd.note_energies(samples(spark, base_dir).join(rates, "clip_id"))
+
+
+def imported_clips(spark: SparkSession, root: str) -> DataFrame:
+    """Length and level of the WAV files ``root/<label>/<clip_id>.wav``; the folder 'unlabelled' is no label."""
+    seconds = F.col("n_samples") / F.col("sample_rate")
+    return read_levels(spark, root).select(
+        F.regexp_extract("name", r"^(\d+)\.wav$", 1).cast("bigint").alias("clip_id"), F.nullif("label", F.lit("unlabelled")).alias("label"),
+        "sample_rate", "n_samples", seconds.alias("seconds"), "peak", "n_clipped")
+
+
+def clip_tree() -> Pipeline:
+    """A decision tree on crossing rate and the first prediction coefficient, with two clips or more in each leaf."""
+    return Pipeline(stages=[
+        StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="alphabetAsc"),
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        DecisionTreeClassifier(featuresCol="features", labelCol="label_index", predictionCol="pred_index", minInstancesPerNode=2, maxBins=256, seed=1),
+    ])
+
+
+def tree_bounds(tree: DecisionTreeClassificationModel) -> list[dict[str, float]]:
+    """For each leaf, left to right, the bounds on the path to it: (feature, 'above' or 'up_to') to value."""
+    leaves = []
+
+    def walk(node, bounds):
+        if node.subtreeDepth() == 0:
+            leaves.append(bounds)
+            return
+        name, cut = FEATURES[node.split().featureIndex()], node.split().threshold()
+        walk(node.leftChild(), bounds | {(name, "up_to"): cut})
+        walk(node.rightChild(), bounds | {(name, "above"): cut})
+
+    walk(tree._call_java("rootNode"), {})
+    return leaves
+
+
+def cry_laugh_rules(spark: SparkSession, base_dir: str, folds: int = 4, out_dir: str | None = None) -> DataFrame:
+    """Readable rules that tell crying from laughing clips: one row per leaf of a decision tree fitted on all clips.
+
+    The tree is saved, with a report of trees that were tested on clips they had not seen.
+    """
+    out = run_folder(spark, "cry_laugh_rules", out_dir)
+    data = with_folds(_trainable(features(spark, base_dir)).checkpoint(), folds).checkpoint()
+    if data.isEmpty():
+        leaves = []
+    else:
+        model = clip_tree().fit(data)
+        model.write().overwrite().save(f"{out}/tree")
+        leaves = tree_bounds(model.stages[-1])
+        unseen = [_predict(clip_tree().fit(data.where(F.col("fold") != k)), data.where(F.col("fold") == k)).select("label", "prediction")
+                  for k in range(folds) if not data.where(F.col("fold") == k).isEmpty() and not data.where(F.col("fold") != k).isEmpty()]
+        if unseen:
+            report = ev.classification_report(reduce(DataFrame.union, unseen).checkpoint(), "label", "prediction")
+            spark.createDataFrame([(json.dumps(report),)], "report string").write.mode("overwrite").text(f"{out}/report")
+    names = {(f, side): f"{short}_{side}" for f, short in zip(FEATURES, ("crossing", "lpc1")) for side in ("above", "up_to")}
+    rules = spark.createDataFrame([(i, *[b.get(k) for k in names]) for i, b in enumerate(leaves, 1)],
+                                  "rule int, " + ", ".join(f"{n} double" for n in names.values()))
+    inside = [F.col(names[f, "above"]).isNull() | (F.col(f) > F.col(names[f, "above"])) for f in FEATURES]
+    inside += [F.col(names[f, "up_to"]).isNull() | (F.col(f) <= F.col(names[f, "up_to"])) for f in FEATURES]
+    counts = data.join(F.broadcast(rules), reduce(Column.__and__, inside)).groupBy("rule", "label").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("rule").agg(F.min(F.struct(-F.col("n"), "label")).alias("best"), F.sum("n").alias("n_clips"))
+    return rules.join(best, "rule").select(*rules.columns, "best.label", "n_clips", (-F.col("best.col1")).alias("n_correct"))

@@ -9,16 +9,20 @@ three slots.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import text as tf
 from ..operators import bayes as nb
+from ..operators import hashed
 from ..session import run_folder
 from ..sources.tables import SCHEMAS, read_stream
 from ..streaming import runner
 from . import topics as tp
+from .posts import distinct_posts
 
 POST_COLUMNS = ["post_id", "user_id", "ts", "lang", "text", "hashtags", "is_repost", "is_reply", "has_link", "has_image"]
 WINDOW, SLIDE = "6 seconds", "2 seconds"
@@ -296,3 +300,33 @@ def classify_post_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     return runner.read_batches(spark, f"{out}/ratings", schema)
 
 
+
+
+def _with_tags(posts: DataFrame) -> DataFrame:
+    """post_id, tags (distinct, lower-cased) and features of the text without its own tags; posts without terms are left out."""
+    tags = F.array_distinct(F.transform(F.filter("hashtags", lambda t: t.isNotNull()), F.lower))
+    text = F.regexp_replace("text", r"#[\p{L}\p{N}_]*", "")
+    return posts.select("post_id", F.coalesce(tags, F.array().cast("array<string>")).alias("tags"), hashed.hashed_terms(text).alias("features")).where(
+        F.size("features") > 0)
+
+
+def suggest_hashtags(spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Learn from tagged posts which hashtag fits a text, and suggest one for each other post of the stream.
+
+    Tagged posts whose id ends in 8 or 9 are not learnt from. They are scored as well, and a
+    report tells how often they have the suggested tag, and how often the most common one.
+    """
+    out = run_folder(spark, "suggest_hashtags", out_dir)
+    learnt = (F.size("tags") > 0) & (F.pmod(F.col("post_id"), F.lit(10)) <= 7)
+    rows = _with_tags(distinct_posts(spark, base_dir)).where(learnt).select(F.explode("tags").alias("label"), "features").checkpoint()
+    model = hashed.fit(rows, f"{out}/model")
+    runner.use_rocksdb_state(spark)
+    todo = _with_tags(_posts(spark, base_dir, max_files_per_trigger).dropDuplicates(["post_id"])).where(~learnt)
+    runner.run_file_sink(model.predict(todo), f"{out}/scored", f"{out}/_checkpoint")
+    scored = spark.read.parquet(f"{out}/scored")
+    common = model.labels[int(model.priors.argmax())]
+    shares = scored.where(F.size("tags") > 0).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.array_contains("tags", F.col("prediction")).cast("int")).alias("suggested"),
+        F.avg(F.array_contains("tags", common).cast("int")).alias("most_common")).first().asDict()
+    spark.createDataFrame([(json.dumps(shares),)], "report string").write.mode("overwrite").text(f"{out}/report")
+    return scored.select("post_id", (F.size("tags") > 0).alias("has_tags"), F.col("prediction").alias("suggested_tag"))
