@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import mix, prefix_hashes, shingles, span_hashes, text_slices, words
-from ridgeline.llm.tables import bound_batches, columns_of, documents
+from ridgeline.llm.tables import bound_batches, documents, without_ids
 
 _BLOCKS = 8
 #: Fingerprints up to this many bits apart are found: some block then differs in three at most.
@@ -207,4 +207,4 @@ def benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold an item. Rows without a doc_id stay."""
-    return docs.join(find_passages(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(columns_of(docs))
+    return without_ids(docs, find_passages(docs, items))

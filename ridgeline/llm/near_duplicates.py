@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.components import components
 from ridgeline.llm.hashing import mix, shingles, text_slices
-from ridgeline.llm.tables import bound_batches, columns_of, discard, documents, saved
+from ridgeline.llm.tables import bound_batches, columns_of, discard, documents, saved, split_by_id
 
 _BINS = 128
 _WIDTH = 4
@@ -135,7 +135,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     weight = found.groupBy("id").agg(F.sum("members").alias("weight"))
     rows = saved(found.drop("members").join(weight, "id").withColumn("component", F.col("id")), "buckets")
     about = saved(unique.select(F.col("rep").alias("id"), F.col("n_shingles").alias("n"), "parity").join(weight, "id", "left_semi"), "parities")
-    sets = saved(shingle_sets(docs.join(weight.select("id"), "id", "left_semi").dropDuplicates(["id"]), size), "shingle-sets")
+    wanted = split_by_id(docs.select("id", "text"), about, "id")[0].join(about, "id", "left_semi").dropDuplicates(["id"])
+    sets = saved(shingle_sets(wanted, size), "shingle-sets")
     discard(found)
     links, centres = None, 1
     while links is None or not rows.isEmpty():
@@ -179,6 +180,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = saved(near_duplicate_groups(docs.select(F.col("doc_id").alias("id"), "text")), "groups")
     dropped = groups.where("id <> component").select(F.col("id").alias("doc_id")).distinct()
     repeated = groups.groupBy(F.col("id").alias("doc_id")).count().where("count > 1").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(columns_of(docs))
+    maybe, others = split_by_id(docs, dropped.union(repeated), "doc_id")
+    kept = maybe.join(dropped, "doc_id", "left_anti").select(columns_of(docs))
     once = kept.join(repeated, "doc_id", "left_semi").select(columns_of(docs)).dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(columns_of(docs)).union(once)
+    return others.union(kept.join(repeated, "doc_id", "left_anti").select(columns_of(docs))).union(once)

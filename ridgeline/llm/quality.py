@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import text_slices
-from ridgeline.llm.tables import bound_batches, columns_of, documents, saved
+from ridgeline.llm.tables import bound_batches, documents, saved, without_ids
 
 #: What is measured of a text, in this order.
 STATISTICS = (
@@ -194,4 +194,4 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3)
     stats = saved(with_statistics(docs), "text-statistics")
     model = fit_quality(stats.join(labels, "id"))
     rejected = score_quality(stats, model).where(F.col("score") < threshold).select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(columns_of(docs))
+    return without_ids(docs, rejected)

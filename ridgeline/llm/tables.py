@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from ridgeline.session import shared_root
 
 
+#: Bits of the map by which documents are told apart before a join.
+_MARKS = 1 << 24
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -39,6 +41,31 @@ def columns_of(df: DataFrame) -> list[Column]:
     return [F.col("`" + c.replace("`", "``") + "`") for c in df.columns]
 
 
+def split_by_id(docs: DataFrame, ids: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """``docs`` that may have one of ``ids`` in ``column``, and those that surely have none, without shuffling any.
+
+    A bit map of 2 MB, whatever the number of ids, goes to every task. Where it is crowded,
+    more documents count as possible ones; callers look these up exactly.
+    """
+    def place(of: Column) -> tuple[Column, Column]:
+        at = F.pmod(F.xxhash64(of), F.lit(_MARKS))
+        return F.shiftright(at, 6), F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(F.lit(63).cast("long")).cast("int"))
+
+    word, bit = place(F.col(column))
+    marks = ids.select(word.alias("word of marks"), bit.alias("mark")).groupBy("word of marks").agg(F.bit_or("mark").alias("all marks"))
+    word, bit = place(docs[column])
+    marked = docs.join(F.broadcast(marks), word == marks["word of marks"], "left")
+    hit = F.coalesce(marks["all marks"].bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(hit).select(columns_of(docs)), marked.where(~hit).select(columns_of(docs))
+
+
+def without_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
+    """``docs`` without those whose ``column`` is among ``ids``; only documents that may be are shuffled."""
+    ids = saved(ids.select(column).distinct(), "left-out")
+    maybe, others = split_by_id(docs, ids, column)
+    return others.union(maybe.join(ids, column, "left_anti").select(columns_of(docs)))
+
+
 def bound_batches(spark: SparkSession, size: str = "8m") -> None:
     """Limit Arrow batches by bytes as well as rows, so that long texts fit in memory."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
