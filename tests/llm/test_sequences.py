@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ridgeline.llm.fingerprints import differing, with_next
+from ridgeline.llm.fingerprints import compare_versions, differing, fingerprints, subtract
 from ridgeline.llm.packing import hilbert_keys, pack_documents
 from ridgeline.llm.quality import drop_low_quality
 from ridgeline.llm.tokens import default_tokenizer, token_ids
@@ -71,20 +71,46 @@ def test_segments_of_a_page_share_a_file(spark, tmp_path):
     assert {r.page_id: r.payload_bytes for r in got if r.valid} == {i: len(h.encode()) for i, h in html.items()}
 
 
-def test_differing_paragraphs_are_counted(spark):
+def test_differing_paragraphs_are_recovered_with_their_side(spark):
     rng = random.Random(5)
     rows = []
     for i in range(20):
         values = [rng.getrandbits(62) for _ in range(2 ** (i % 10))]
         rows.append((i, values, values[i % 3 :] + [rng.getrandbits(62) for _ in range(i)]))
-    got = differing(spark.createDataFrame(rows, "pair long, a array<long>, b array<long>"), first_size=8)
-    assert {r.pair: r.n_differing for r in got.collect()} == {i: len(set(a) ^ set(b)) for i, a, b in rows}
-
-
-def test_next_document_follows_gaps_and_wraps(spark):
-    ids = [3, 4, 1500, 9_000_000, 9_000_001, 5_000_000_000]
-    df = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string")
-    assert {r.doc_id: r.next_text for r in with_next(df).collect()} == {a: str(b) for a, b in zip(ids, ids[1:] + ids[:1])}
+    rows += [(20, [], []), (21, [7], [7]), (22, [], [-7, 8])]
+    got = differing(spark.createDataFrame(rows, "pair long, a array<long>, b array<long>"), first_size=8).collect()
+    assert {r.pair: {tuple(x) for x in r.differing} for r in got} == {
+        i: {(d, 1) for d in set(a) - set(b)} | {(d, -1) for d in set(b) - set(a)} for i, a, b in rows}
+    assert all(r.exact and r.n_differing == len(r.differing) for r in got)
+
+
+def test_stored_fingerprints_tell_the_difference_without_texts(spark):
+    rng = random.Random(7)
+    base = [rng.getrandbits(62) for _ in range(3000)]
+    fresh = lambda n: [rng.getrandbits(62) for _ in range(n)]
+    rows = [(0, base, base[::-1]), (1, base, base[1:] + fresh(1)), (2, [], []), (3, [], None), (4, base[:4], base[2:6]), (5, base, fresh(3000)), (6, base, base[800:])]
+    sets = spark.createDataFrame(rows, "row long, a array<long>, b array<long>")
+    stored = fingerprints(sets, ["a", "b"]).withColumnRenamed("row", "pair")
+    texts = {r.pair: r for r in stored.collect()}
+    assert texts[0].a == texts[0].b and texts[2].a == texts[3].b == "0" and max(len(r.a) for r in texts.values()) < 8000
+    got = {r.pair: r for r in subtract(stored).collect()}
+    for i, a, b in rows[:5]:
+        b = b or []
+        assert got[i].exact and {tuple(x) for x in got[i].differing} == {(d, 1) for d in set(a) - set(b)} | {(d, -1) for d in set(b) - set(a)}
+    assert not got[5].exact and 2000 < got[5].n_differing < 18000
+    assert not got[6].exact and 250 < got[6].n_differing < 2500
+
+
+def test_versions_are_compared_with_odd_rows(spark):
+    # invented lines; the column names clash with those used inside
+    lines = [f"line {i}\n" for i in range(60)]
+    whole = "".join(lines)
+    rows = [(1, whole, whole), (1, whole, whole), (2, whole, "".join(lines[30:])), (3, None, ""), (None, None, "x"), (5, whole, "other\n")]
+    df = spark.createDataFrame([(*r, 0) for r in rows], "pair long, row string, s0 string, `a.b` int")
+    got = compare_versions(df, "row", ["s0"]).collect()
+    assert sorted((r.pair or 0, round(r.near_s0, 6)) for r in got) == [(0, 0.0), (1, 1.0), (1, 1.0), (2, 0.5), (3, 1.0), (5, 0.0)]
+    assert all((r.row_fingerprint == r.s0_fingerprint) == (r.near_s0 == 1) and r["a.b"] == 0 for r in got)
+    assert compare_versions(df.where("false"), "row", ["s0"]).count() == 0
 
 
 def test_low_quality_goes_and_the_rest_stays(spark):
