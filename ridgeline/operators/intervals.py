@@ -29,32 +29,47 @@ def clean_intervals(df: DataFrame, start: str = "start_ts", end: str = "end_ts",
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 
 
-def _bucket_range(start: Column, end: Column, seconds: int) -> Column:
-    lo = F.floor(F.unix_micros(start) / (seconds * 1_000_000))
-    hi = F.floor((F.unix_micros(end) - 1) / (seconds * 1_000_000))
-    return F.sequence(lo, hi)
+#: Intervals up to 2^30 microseconds, 18 minutes, share the lowest level.
+_LOWEST_LEVEL = 30
 
 
-def overlapping_pairs(iv: DataFrame, key: str, id_col: str, start: str = "start_ts", end: str = "end_ts",
-                      bucket_seconds: int = 900) -> DataFrame:
+def overlapping_pairs(iv: DataFrame, key: str, id_col: str, start: str = "start_ts", end: str = "end_ts") -> DataFrame:
     """Pairs (a, b), a.id < b.id, of intervals of the same key that overlap.
 
-    Equi-join on (key, time bucket) plus the range predicate. A pair is kept only in
-    the bucket holding the later of its two starts, so it appears once without a
-    deduplicating shuffle. Touching intervals do not overlap.
+    Time is cut into bins of 2^level microseconds, and an interval belongs to the level of its
+    length, where it meets at most three bins. It looks for partners there and at each longer
+    level in use, so an interval without a foreseeable end makes a few dozen rows at most. A
+    pair is kept only in the bin holding the later of its two starts, so it appears once
+    without a deduplicating shuffle. Touching intervals do not overlap.
     """
-    ex = iv.select(key, id_col, start, end, F.explode(_bucket_range(F.col(start), F.col(end), bucket_seconds)).alias("b"))
-    a = ex.select(*(F.col(c).alias(f"a_{c}") for c in (key, id_col, start, end, "b")))
-    b = ex.select(*(F.col(c).alias(f"b_{c}") for c in (key, id_col, start, end, "b")))
-    later = F.greatest(F.col(f"a_{start}"), F.col(f"b_{start}"))
-    home = F.floor(F.unix_micros(later) / (bucket_seconds * 1_000_000))
-    joined = a.join(
-        b,
-        (F.col(f"a_{key}") == F.col(f"b_{key}")) & (F.col("a_b") == F.col("b_b"))
-        & (F.col(f"a_{id_col}") < F.col(f"b_{id_col}"))
-        & (F.col(f"a_{start}") < F.col(f"b_{end}")) & (F.col(f"b_{start}") < F.col(f"a_{end}")),
-    ).where(F.col("a_b") == home)
-    return joined
+    first, last = F.unix_micros(start), F.unix_micros(end) - 1
+    level = F.greatest(F.lit(_LOWEST_LEVEL), F.ceil(F.log2((last - first + 1).cast("double")))).cast("int")
+
+    def bin_of(at: Column, of: str) -> Column:
+        return F.call_function("shiftright", at, F.col(of))
+
+    rows = iv.where(F.col(start) < F.col(end)).select(key, id_col, start, end, level.alias("_own"))
+    # one row with at most a few dozen levels
+    used = rows.agg(F.collect_set("_own").alias("_used"))
+
+    def placed(side: str, df: DataFrame) -> DataFrame:
+        df = df.withColumn("_bin", F.explode(F.sequence(bin_of(first, "_level"), bin_of(last, "_level"))))
+        return df.select(*[F.col(c).alias(f"{side}{c}") for c in (key, id_col, start, end, "_own", "_level", "_bin")])
+
+    longer = placed("l_", rows.withColumn("_level", F.col("_own")))
+    other = placed("s_", rows.crossJoin(F.broadcast(used)).withColumn(
+        "_level", F.explode(F.filter("_used", lambda x: x >= F.col("_own")))).drop("_used"))
+    l, s = (lambda c: F.col(f"l_{c}")), (lambda c: F.col(f"s_{c}"))
+    ordered = l(id_col) < s(id_col)
+    met = longer.join(
+        other,
+        (l(key) == s(key)) & (l("_level") == s("_level")) & (l("_bin") == s("_bin"))
+        & (l(start) < s(end)) & (s(start) < l(end))
+        & (ordered | ((l(id_col) > s(id_col)) & (s("_own") < l("_own")))),
+    ).where(l("_bin") == F.call_function("shiftright", F.unix_micros(F.greatest(l(start), s(start))), l("_level")))
+    columns = (key, id_col, start, end)
+    return met.select(*[F.when(ordered, l(c)).otherwise(s(c)).alias(f"a_{c}") for c in columns],
+                      *[F.when(ordered, s(c)).otherwise(l(c)).alias(f"b_{c}") for c in columns])
 
 
 def conflict_kind(a_start: Column, a_end: Column, b_start: Column, b_end: Column) -> Column:

@@ -197,11 +197,16 @@ def spectral_shape(spec: DataFrame) -> DataFrame:
 
 def spectral_rolloff(spec: DataFrame, share: float = 0.85) -> DataFrame:
     """clip_id, frame, rolloff_bin: first bin whose cumulative power reaches ``share`` of the total."""
-    p = F.transform(F.col("magnitudes"), lambda x: x * x)
-    tot = _total(p)
-    running = F.transform(p, lambda v, k: _total(F.slice(p, 1, k + 1)))
-    first = F.array_position(F.transform(running, lambda c: c >= tot * share), True) - 1
-    return spec.select("clip_id", "frame", F.when(tot > 0, first.cast("int")).alias("rolloff_bin"))
+    power = spec.select("clip_id", "frame", F.transform("magnitudes", lambda x: x * x).alias("_power"))
+    # a column of its own, so that it isn't summed anew for every bin
+    power = power.withColumn("_enough", _total(F.col("_power")) * share)
+
+    def add(seen: Column, value: Column) -> Column:
+        total = seen["total"] + value
+        return F.struct(total.alias("total"), (seen["below"] + F.when(total < F.col("_enough"), 1).otherwise(0)).alias("below"))
+
+    below = F.aggregate("_power", F.struct(F.lit(0.0).alias("total"), F.lit(0).alias("below")), add, lambda seen: seen["below"])
+    return power.select("clip_id", "frame", F.when(F.col("_enough") > 0, below).alias("rolloff_bin"))
 
 
 def spectral_flux(spec: DataFrame) -> DataFrame:
