@@ -121,6 +121,20 @@ def prefix_sum(df: DataFrame, key: str, chunk: str, order: list[str], value: str
     return local.join(offsets, [key, chunk]).withColumn(out, F.col("_off") + F.col("_local")).drop("_off", "_local")
 
 
+def latest_known(df: DataFrame, key: str, chunk: str, order: list[str], values: list[str]) -> DataFrame:
+    """``df`` with each null in ``values`` replaced by the key's latest value before it in ``order``.
+
+    ``chunk`` must be non-decreasing in ``order`` within a key. A window looks back inside a
+    chunk; a small table of each chunk's last values tells what was known before it.
+    """
+    back = Window.partitionBy(key, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ends = df.groupBy(key, chunk).agg(*[F.max_by(v, F.when(F.col(v).isNotNull(), F.struct(*order))).alias(v) for v in values])
+    earlier = Window.partitionBy(key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select(key, chunk, *[F.last(v, ignorenulls=True).over(earlier).alias(f"_{v}") for v in values])
+    local = df.withColumns({v: F.last(v, ignorenulls=True).over(back) for v in values})
+    return local.join(before, [key, chunk], "left").withColumns({v: F.coalesce(v, f"_{v}") for v in values}).drop(*[f"_{v}" for v in values])
+
+
 def runs_and_depth(iv: DataFrame, key: str, id_col: str, start: str = "start_ts", end: str = "end_ts",
                    chunk_seconds: int = 86400) -> DataFrame:
     """Run number and depth of each interval, per key, over endpoints sorted by time.

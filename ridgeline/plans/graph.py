@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import graph as g
+from ..operators.recommend import liked_by_friends
 from ..session import run_folder
 from ..sources.files import read_adjacency
 from ..sources.tables import read_table
+from .ratings import CLEAN_RATINGS_SQL, clean
 
 
 def edges(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,3 +72,23 @@ def friend_suggestions(spark: SparkSession, lines_path: str, out_dir: str | None
     g.undirected_edges(g.directed_pairs(lines)).write.mode("overwrite").parquet(f"{out}/edges")
     g.suggested_friends(spark.read.parquet(f"{out}/edges")).write.mode("overwrite").parquet(f"{out}/suggestions")
     return spark.read.parquet(f"{out}/suggestions")
+
+
+def friends_favourites(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each user, the ten items they have not rated that the most of their friends like, written as a table."""
+    out = run_folder(spark, "friends_favourites", out_dir)
+    found = liked_by_friends(g.neighbours(edges(spark, base_dir)), clean(spark, base_dir).checkpoint())
+    titles = read_table(spark, base_dir, "catalog_items").select("item_id", "title")
+    found.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "n_friends").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+FRIENDS_FAVOURITES_SQL = f"""
+WITH e AS ({FRIEND_EDGES_SQL}), c AS ({CLEAN_RATINGS_SQL}),
+f AS (SELECT user_a AS user_id, user_b AS friend FROM e UNION ALL SELECT user_b, user_a FROM e),
+n AS (SELECT f.user_id, c.item_id, count(*) AS n_friends FROM f JOIN c ON c.user_id = f.friend AND c.rating >= 4
+      WHERE NOT EXISTS (SELECT 1 FROM c own WHERE own.user_id = f.user_id AND own.item_id = c.item_id)
+      GROUP BY f.user_id, c.item_id HAVING count(*) >= 2)
+SELECT n.user_id, CAST(row_number() OVER (PARTITION BY n.user_id ORDER BY n_friends DESC, n.item_id) AS INTEGER) AS rank, n.item_id, title, n_friends
+FROM n JOIN catalog_items i ON i.item_id = n.item_id QUALIFY rank <= 10
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import cluster as cl
+from ..operators.intervals import latest_known
 from ..session import run_folder
 from ..sources.tables import SCHEMAS, read_stream, read_table
 from ..streaming import runner
@@ -228,3 +229,37 @@ SELECT device_id, any_value(n) AS n,
        min(hr) FILTER (WHERE rk = CAST(ceil(0.95 * n) AS BIGINT)) AS p95
 FROM r GROUP BY device_id
 """
+
+
+def heart_rate_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each valid heart-rate reading with what the device's other sensors had last reported by then.
+
+    Acceleration and rotation are lengths of their vectors. Of readings at the same time the one
+    with the larger id is the later. A sensor that had not reported anything valid gives null.
+    """
+    readings = read_table(spark, base_dir, "readings").dropDuplicates(["reading_id"])
+    v = F.col("sensor_values")
+    valid = readings.where(reading_rejection().isNull() & ~F.exists(v, lambda x: x.isNull()))
+    length = F.sqrt(v[0] * v[0] + v[1] * v[1] + v[2] * v[2])
+    known = {"acceleration": ("accelerometer", length), "rotation": ("gyroscope", length), "steps": ("step_counter", v[0]), "light": ("light", v[0])}
+    is_heart = F.col("sensor") == "heart_rate"
+    rows = valid.where(is_heart | (F.col("ts").isNotNull() & F.col("device_id").isNotNull())).select(
+        "reading_id", "device_id", "ts", is_heart.alias("_heart"), F.to_date("ts").alias("_day"), F.when(is_heart, v[0]).alias("heart_rate"),
+        *[F.when(F.col("sensor") == sensor, value).alias(name) for name, (sensor, value) in known.items()])
+    # at equal times heart rates come last, so that they see all other sensors
+    found = latest_known(rows, "device_id", "_day", ["ts", "_heart", "reading_id"], list(known))
+    return found.where("_heart").select("reading_id", "device_id", "ts", "heart_rate", *known)
+
+
+HEART_RATE_CONTEXT_SQL = f"""
+WITH u AS ({INGEST_READINGS_SQL}),
+w AS (SELECT device_id, sensor, ts, arg_max(sensor_values, reading_id) AS v FROM u GROUP BY device_id, sensor, ts)
+SELECT h.reading_id, h.device_id, h.ts, h.sensor_values[1] AS heart_rate,
+       sqrt(a.v[1] * a.v[1] + a.v[2] * a.v[2] + a.v[3] * a.v[3]) AS acceleration,
+       sqrt(g.v[1] * g.v[1] + g.v[2] * g.v[2] + g.v[3] * g.v[3]) AS rotation, s.v[1] AS steps, l.v[1] AS light
+FROM (SELECT * FROM u WHERE sensor = 'heart_rate') h
+ASOF LEFT JOIN (SELECT * FROM w WHERE sensor = 'accelerometer') a ON h.device_id = a.device_id AND h.ts >= a.ts
+ASOF LEFT JOIN (SELECT * FROM w WHERE sensor = 'gyroscope') g ON h.device_id = g.device_id AND h.ts >= g.ts
+ASOF LEFT JOIN (SELECT * FROM w WHERE sensor = 'step_counter') s ON h.device_id = s.device_id AND h.ts >= s.ts
+ASOF LEFT JOIN (SELECT * FROM w WHERE sensor = 'light') l ON h.device_id = l.device_id AND h.ts >= l.ts
+"""
