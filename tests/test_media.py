@@ -43,5 +43,11 @@ def test_stream_match_agrees_with_saved_model(spark, medium):
 
 
 def test_caption_recommendations_cover_peer_tags(spark, medium):
-    recs = M.caption_recommendations(spark, medium)
-    assert {r.tag for r in recs.collect()} <= set(M.CLASSES)
+    rated = {}
+    for r in M.caption_ratings(spark, medium).collect():
+        rated.setdefault(r.username, []).append((r.tag, r.rating))
+    peer = min(rated, key=lambda name: (-len(rated[name]), name))
+    means = {tag: sum(x for t, x in rated[peer] if t == tag) / sum(t == tag for t, _ in rated[peer]) for tag, _ in rated[peer]}
+    got = {r.tag: r for r in M.caption_recommendations(spark, medium).collect()}
+    assert means and {t: r.peer_rating for t, r in got.items()} == pytest.approx(means)
+    assert any(r.score is not None for r in got.values())
