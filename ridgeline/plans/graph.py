@@ -77,7 +77,7 @@ def friend_suggestions(spark: SparkSession, lines_path: str, out_dir: str | None
 def friends_favourites(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """For each user, the ten items they have not rated that the most of their friends like, written as a table."""
     out = run_folder(spark, "friends_favourites", out_dir)
-    found = liked_by_friends(g.neighbours(edges(spark, base_dir)), clean(spark, base_dir).checkpoint())
+    found = liked_by_friends(g.neighbours(edges(spark, base_dir).checkpoint()), clean(spark, base_dir).checkpoint())
     titles = read_table(spark, base_dir, "catalog_items").select("item_id", "title")
     found.join(titles, "item_id").select("user_id", "rank", "item_id", "title", "n_friends").write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -1,6 +1,8 @@
 """What was last known at each reading, and what friends like."""
 
 import os
+import random
+from collections import Counter
 
 import pytest
 from support import assert_matches_sql, data_dir
@@ -38,3 +40,24 @@ def test_items_need_two_friends_and_ties_go_to_the_smaller(spark):
     ratings = [(1, 20, 5.0), (2, 20, 4.0), (1, 10, 4.0), (3, 10, 4.5), (4, 30, 5.0), (5, 30, 3.5), (1, 40, 5.0), (2, 40, 5.0), (3, 40, 5.0), (0, 40, 1.0)]
     got = liked_by_friends(friends, spark.createDataFrame(ratings, "user_id long, item_id long, rating double"))
     assert sorted(map(tuple, got.collect())) == [(0, 1, 10, 2), (0, 2, 20, 2)]
+
+
+@pytest.mark.parametrize("heavy", [2, 12, 1000])
+def test_favourites_equal_brute_force_with_heavy_likers(spark, heavy):
+    rng = random.Random(8)
+    friends = {tuple(sorted(rng.sample(range(40), 2))) for _ in range(60)} | {(u, h) for h in (100, 101, 102) for u in range(40) if rng.random() < 0.7}
+    ratings = {(u, i): float(rng.randint(2, 5)) for u in range(40) for i in rng.sample(range(50), rng.randint(0, 9))}
+    ratings |= {(h, i): 5.0 for h, n in ((100, 45), (101, 30), (102, 20)) for i in rng.sample(range(50), n)}
+    near = {}
+    for a, b in friends:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    want = set()
+    for u, known in near.items():
+        n = Counter(i for (v, i), r in ratings.items() if v in known and r >= 4 and (u, i) not in ratings)
+        best = sorted((-c, i) for i, c in n.items() if c >= 2)[:4]
+        want |= {(u, rank, i, -c) for rank, (c, i) in enumerate(best, 1)}
+    both = spark.createDataFrame([p for a, b in sorted(friends) for p in ((a, b), (b, a))], "x long, y long")
+    rows = spark.createDataFrame([(u, i, r) for (u, i), r in ratings.items()], "user_id long, item_id long, rating double")
+    got = [tuple(r) for r in liked_by_friends(both, rows, k=4, heavy=heavy).collect()]
+    assert len(got) == len(want) and set(got) == want
