@@ -2,8 +2,8 @@
 
 The model is three small tables: the IDF of the training corpus, the label index
 (labels alphabetical from 0) with log priors, and the log likelihood of every
-(label, term) pair of the vocabulary. Scoring joins a document's term weights to the
-likelihoods and sums per (document, label), so one document's prediction never
+(label, term) pair of the vocabulary. Scoring joins a document's terms to their weights
+for all labels and sums per document, so one document's prediction never
 depends on the others scored with it, and the IDF is always the training one.
 """
 
@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from . import text as tx
 
+#: Up to so many likelihoods a model's weights are sent to every worker; larger ones are joined by a shuffle.
+MOST_SENT = 2_000_000
+
 
 @dataclass
 class TopicModel:
@@ -36,15 +39,15 @@ class TopicModel:
         )
 
 
-def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1.0,
+def fit(rows: DataFrame, counts: DataFrame, id_col: str, smoothing: float = 1.0,
         classes: tuple[str, ...] = ()) -> TopicModel:
-    """Fit on labelled rows (id, label) and the documents' normalized terms (id, pos, term).
+    """Fit on labelled rows (id, label) and the documents' term counts (id, term, tf).
 
     A document may carry several labels (one row each). Rows whose document has no
     term are left out. IDF counts the distinct documents of the training rows. ``classes``
     are part of the model even where no row has them.
     """
-    tf = tx.term_frequencies(term_rows.join(rows.select(id_col).distinct(), id_col, "left_semi"), id_col)
+    tf = counts.join(rows.select(id_col).distinct(), id_col, "left_semi")
     # the counts feed the IDF, the weights, the vocabulary and every class sum; a reliable
     # checkpoint computes them once and cuts the lineage back to the raw documents
     tf = tf.checkpoint()
@@ -52,12 +55,12 @@ def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1
     weights = tx.tfidf(tf, idf, id_col)
     docs = weights.select(id_col).distinct()
     train = rows.join(docs, id_col, "left_semi")
-    counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    label_names = sorted({r["label"] for r in counts.select("label").collect()} | set(classes))
+    per_label = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
+    label_names = sorted({r["label"] for r in per_label.select("label").collect()} | set(classes))
     n_classes = len(label_names)
     total = train.count()
     names = rows.sparkSession.createDataFrame([(n,) for n in label_names], "label string")
-    labels = names.join(counts, "label", "left").fillna(0, ["n_c"]).select(
+    labels = names.join(per_label, "label", "left").fillna(0, ["n_c"]).select(
         "label",
         (F.array_position(F.lit(label_names), F.col("label")) - 1).cast("int").alias("label_index"),
         F.ln((F.col("n_c") + smoothing) / F.lit(total + n_classes * smoothing)).alias("log_prior"),
@@ -79,32 +82,19 @@ def likeliest_class(model: TopicModel) -> str:
     return model.labels.orderBy(F.desc("log_prior"), "label_index").first()["label"]
 
 
-def document_weights(model: TopicModel, term_rows: DataFrame, id_col: str) -> DataFrame:
-    """id, term, weight of the documents to score, with the model's IDF; unknown terms are dropped."""
-    tf = tx.term_frequencies(term_rows, id_col)
-    return tx.tfidf(tf, model.idf, id_col).select(id_col, "term", "weight")
-
-
-def predict(model: TopicModel, term_rows: DataFrame, id_col: str) -> DataFrame:
-    """id, prediction for every document with at least one term; the best log posterior wins, ties to the lower index.
+def predict(model: TopicModel, term_rows: DataFrame, id_col: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """id, prediction and the document's columns ``keep`` for every document with at least one term; the best log posterior wins, ties to the lower index.
 
-    A document whose terms are all outside the vocabulary is decided by the priors.
+    A document whose terms are all outside the vocabulary is decided by the priors. Every
+    term has one row of weights, a column per class, which is added for each occurrence.
     """
-    weights = document_weights(model, term_rows, id_col)
-    partial = weights.join(model.likelihood, "term").groupBy(id_col, "label").agg(
-        F.sum(F.col("weight") * F.col("log_likelihood")).alias("s")
-    )
-    # the label table holds one row per class, so it travels as a literal array
     classes = [(r["label"], r["label_index"], r["log_prior"]) for r in model.labels.collect()]
-    per_class = F.array(*[
-        F.struct(F.lit(n).alias("label"), F.lit(i).alias("label_index"), F.lit(p).alias("log_prior")) for n, i, p in classes
-    ])
-    ids = term_rows.select(id_col).distinct()
-    scores = (
-        ids.select(id_col, F.explode(per_class).alias("c")).select(id_col, "c.*")
-        .join(partial, [id_col, "label"], "left")
-        .select(id_col, "label", "label_index", (F.col("log_prior") + F.coalesce(F.col("s"), F.lit(0.0))).alias("score"))
-    )
-    return scores.groupBy(id_col).agg(
-        F.max_by("label", F.struct(F.col("score"), (-F.col("label_index")).alias("k"))).alias("prediction")
-    )
+    weights = model.likelihood.join(model.idf.select("term", "idf"), "term").groupBy("term").agg(*[
+        F.sum(F.when(F.col("label") == name, F.col("idf") * F.col("log_likelihood"))).alias(f"_w{i}") for name, i, _ in classes])
+    if model.likelihood.count() <= MOST_SENT:
+        weights = F.broadcast(weights)
+    sums = term_rows.select(id_col, "term", *keep).join(weights, "term", "left").groupBy(id_col).agg(*[
+        F.coalesce(F.sum(f"_w{i}"), F.lit(0.0)).alias(f"_s{i}") for _, i, _ in classes], *[F.any_value(c).alias(c) for c in keep])
+    best = F.array_max(F.array(*[
+        F.struct((F.lit(prior) + F.col(f"_s{i}")).alias("score"), F.lit(-i).alias("turn"), F.lit(name).alias("label")) for name, i, prior in classes]))
+    return sums.select(id_col, best["label"].alias("prediction"), *keep)
