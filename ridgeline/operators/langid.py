@@ -10,6 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.text import counted
+
+#: Up to so many weights are sent to every worker; more are joined by a shuffle.
+MOST_SENT = 2_000_000
+
 
 def trigrams(text: Column | str) -> Column:
     """All character trigrams of the lower-cased text, overlaps included; empty below three characters.
@@ -43,12 +48,12 @@ def predict_language(spark: SparkSession, path: str, docs: DataFrame, id_col: st
         return docs.withColumn("prediction", F.lit(None).cast("string"))
     known = [F.coalesce(F.try_element_at("counts", F.lit(x)), F.lit(0)) for x in langs]
     totals = grams.agg(F.count(F.lit(1)), *[F.sum(k) for k in known]).first()
-    sums = [
-        F.sum(F.col("tf") * F.ln((k + 1) / F.lit(float((totals[i + 1] or 0) + totals[0])))).alias(f"_s{i}")
-        for i, k in enumerate(known)
-    ]
-    tf = docs.select(id_col, F.explode(trigrams(text)).alias("gram")).groupBy(id_col, "gram").agg(F.count(F.lit(1)).alias("tf"))
-    scores = tf.join(grams, "gram").groupBy(id_col).agg(*sums)
+    weights = grams.select("gram", *[
+        F.ln((k + 1) / F.lit(float((totals[i + 1] or 0) + totals[0]))).alias(f"_w{i}") for i, k in enumerate(known)])
+    if totals[0] * len(langs) <= MOST_SENT:
+        weights = F.broadcast(weights)
+    tf = docs.select(id_col, F.explode(counted(trigrams(text))).alias("t")).select(id_col, F.col("t.item").alias("gram"), "t.n")
+    scores = tf.join(weights, "gram").groupBy(id_col).agg(*[F.sum(F.col("n") * F.col(f"_w{i}")).alias(f"_s{i}") for i in range(len(langs))])
     best = F.array_max(F.array(*[
         F.struct(
             (F.ln(F.lit(float(n_texts[x]))) + F.coalesce(F.col(f"_s{i}"), F.lit(0.0))).alias("score"),
