@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,7 @@ from .posts import distinct_posts
 POST_COLUMNS = ["post_id", "user_id", "ts", "lang", "text", "hashtags", "is_repost", "is_reply", "has_link", "has_image"]
 WINDOW, SLIDE = "6 seconds", "2 seconds"
 COUNT_SCHEMA = T.StructType([
+    T.StructField("stretch", T.LongType()),
     T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
     T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
 ])
@@ -69,6 +70,11 @@ WHERE text IS NOT NULL AND regexp_matches(text, '[^\\s\\x{0B}\\x{1C}-\\x{1F}\\x{
 SLOT_SECONDS = 2
 SLOTS_PER_WINDOW = 3
 LATE_SECONDS = 36 * 3600
+#: Windows of this many consecutive starts are summed in one task, which gets about so many counts.
+STRETCH = 300
+ROWS_PER_TASK = 500_000
+#: Posts whose words a task counts.
+POSTS_PER_TASK = 50_000
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("slot", T.LongType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
     T.StructField("day", T.LongType()),
@@ -76,25 +82,37 @@ PARTIAL_SCHEMA = T.StructType([
 
 
 def slot_partials(posts: DataFrame) -> DataFrame:
-    """slot, word, n, hour: token counts per 2-second slot of a batch of posts.
+    """slot, word, n, day: token counts per 2-second slot of a batch of posts.
 
     Sliding windows are sums of three consecutive slots, so partial counts never need
-    to be kept per window: late posts just add partials for their own slots.
+    to be kept per window: late posts just add partials for their own slots. Posts travel
+    to a task per hour of activity before they are split: few files, and no task holds a day.
     """
     slot = F.floor(F.unix_micros("ts") / (SLOT_SECONDS * 1_000_000)).cast("bigint")
-    return posts.select(slot.alias("slot"), F.explode(tf.space_tokens("text")).alias("word")).groupBy("slot", "word").agg(
+    by_hour = posts.select(slot.alias("slot"), "text").withColumn("hour", F.floor(F.col("slot") * SLOT_SECONDS / 3600)).repartition(
+        posts.count() // POSTS_PER_TASK + 1, "hour")
+    return by_hour.select("hour", "slot", F.explode(tf.space_tokens("text")).alias("word")).groupBy("hour", "slot", "word").agg(
         F.count(F.lit(1)).alias("n")
-    ).withColumn("day", F.floor(F.col("slot") * SLOT_SECONDS / 86400).cast("bigint"))
+    ).select("slot", "word", "n", F.floor(F.col("slot") * SLOT_SECONDS / 86400).cast("bigint").alias("day"))
 
 
 def windows_from_partials(partials: DataFrame) -> DataFrame:
-    """window_start, window_end, word, n: each slot's counts added to the three windows that hold it."""
-    w = partials.select(
-        F.explode(F.sequence(F.col("slot") - (SLOTS_PER_WINDOW - 1), F.col("slot"))).alias("w"), "word", "n"
-    ).groupBy("w", "word").agg(F.sum("n").alias("n"))
+    """stretch, window_start, window_end, word, n: each slot's counts added to the three windows that hold it.
+
+    Counts travel once, to the task of their ten-minute stretch of time (those at its border
+    to two), and are added to their windows there.
+    """
+    def stretch(window: Column) -> Column:
+        return F.floor(window / STRETCH).cast("bigint")
+
+    first = F.col("slot") - (SLOTS_PER_WINDOW - 1)
+    dealt = partials.select("slot", "word", "n", F.explode(F.array_distinct(F.array(stretch(first), stretch(F.col("slot"))))).alias("stretch"))
+    dealt = dealt.repartition(partials.count() // ROWS_PER_TASK + 1, "stretch")
+    w = dealt.select("stretch", F.explode(F.sequence(first, F.col("slot"))).alias("w"), "word", "n").where(
+        stretch(F.col("w")) == F.col("stretch")).groupBy("stretch", "w", "word").agg(F.sum("n").alias("n"))
     start = F.timestamp_seconds(F.col("w") * SLOT_SECONDS)
     return w.select(
-        start.alias("window_start"), (start + F.make_interval(secs=F.lit(SLOT_SECONDS * SLOTS_PER_WINDOW))).alias("window_end"),
+        "stretch", start.alias("window_start"), (start + F.make_interval(secs=F.lit(SLOT_SECONDS * SLOTS_PER_WINDOW))).alias("window_end"),
         "word", F.col("n").cast("bigint").alias("n"),
     )
 
@@ -145,10 +163,7 @@ def run_window_stream(spark: SparkSession, base_dir: str, out: str, k: int | Non
         df.unpersist()
 
     def count_batch(df: DataFrame, batch_id: int) -> None:
-        partials = slot_partials(df)
-        # a file per hour of activity and batch: few files, and no task that holds a whole day
-        hour = F.floor(F.col("slot") * SLOT_SECONDS / 3600)
-        runner.write_batch_partitioned(partials.repartition(hour), f"{out}/partials", batch_id, "day")
+        runner.write_batch_partitioned(slot_partials(df), f"{out}/partials", batch_id, "day")
         prev_hi = _progress(spark, out, batch_id)
         seen = spark.read.schema(PARTIAL_SCHEMA).parquet(runner.batch_path(f"{out}/partials", batch_id)).agg(
             F.max("slot")
@@ -186,7 +201,7 @@ def windowed_word_counts(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     out = run_folder(spark, "windowed_word_counts", out_dir)
     run_window_stream(spark, base_dir, out, None, max_files_per_trigger)
-    windows_from_partials(_read_partials(spark, out)).write.mode("overwrite").parquet(f"{out}/counts")
+    windows_from_partials(_read_partials(spark, out)).drop("stretch").write.mode("overwrite").option("compression", "zstd").parquet(f"{out}/counts")
     return spark.read.parquet(f"{out}/counts")
 
 
@@ -200,7 +215,7 @@ SELECT ws AS window_start, ws + INTERVAL 6 SECOND AS window_end, word, count(*)
 
 def rank_windows(counts: DataFrame, k: int = 20) -> DataFrame:
     """Per window, the ``k`` most frequent words (ties by word) with the window's distinct word count."""
-    by_window = Window.partitionBy("window_start")
+    by_window = Window.partitionBy("stretch", "window_start")
     ranked = counts.withColumn("distinct_words", F.count(F.lit(1)).over(by_window)).withColumn(
         "rank", F.row_number().over(by_window.orderBy(F.desc("n"), F.asc("word"))).cast("int")
     )
