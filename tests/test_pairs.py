@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from support import assert_matches_sql, rows_of, sql_rows
 
 from ridgeline.operators import graph, pairs
@@ -19,6 +20,13 @@ def test_pairs_of_split_groups_are_complete_and_single(spark):
     assert sorted((r.g, r.a.m, r.b.m) for r in got) == want and all(r.a.v == 2 * r.a.m for r in got)
 
 
+def test_pairs_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "PAIRS_PER_TASK", 500)
+    rows = spark.createDataFrame([(g, m) for g in range(40) for m in range(30)], "g int, m int")
+    per_task = pairs.pairs_within(rows, ["g"], "m").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 40 * 435 and max(r["count"] for r in per_task) <= 8 * 435
+
+
 @pytest.mark.parametrize("hub", [3, 12, 1000])
 def test_suggestions_equal_brute_force_with_hubs(spark, hub):
     rng = random.Random(5)
