@@ -39,15 +39,17 @@ class TopicModel:
         )
 
 
-def fit(rows: DataFrame, counts: DataFrame, id_col: str, smoothing: float = 1.0,
+def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1.0,
         classes: tuple[str, ...] = ()) -> TopicModel:
-    """Fit on labelled rows (id, label) and the documents' term counts (id, term, tf).
+    """Fit on labelled rows (id, label) and the documents' normalized terms: one row each, or counted with a column tf.
 
     A document may carry several labels (one row each). Rows whose document has no
     term are left out. IDF counts the distinct documents of the training rows. ``classes``
     are part of the model even where no row has them.
     """
-    tf = counts.join(rows.select(id_col).distinct(), id_col, "left_semi")
+    tf = term_rows.join(rows.select(id_col).distinct(), id_col, "left_semi")
+    if "tf" not in tf.columns:
+        tf = tx.term_frequencies(tf, id_col)
     # the counts feed the IDF, the weights, the vocabulary and every class sum; a reliable
     # checkpoint computes them once and cuts the lineage back to the raw documents
     tf = tf.checkpoint()
