@@ -5,6 +5,7 @@ bin that a fixed random order picks (optimal densification). Documents whose sig
 agree in a band share a bucket. A bucket links its members to one centre instead of to each
 other, and only pairs whose full shingle sets are similar enough become links. Buckets
 whose members still lie in several groups get another centre, so that no link is lost.
+Before that, crowded ones lose the members that have too little in common with any other.
 """
 
 from __future__ import annotations
@@ -116,14 +117,41 @@ def _mixed(rows: DataFrame) -> DataFrame:
     return rows.join(mixed.select("band"), "band", "left_semi")
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) -> DataFrame:
+def _thinned(rows: DataFrame, about: DataFrame, sets: DataFrame, percent: int, crowd: int, rare: int = 16) -> tuple[DataFrame, DataFrame | None]:
+    """``rows`` without members of crowded buckets that need not be compared there, and pairs (a, b) to compare instead.
+
+    Two members may share a shingle that at most ``rare`` of the crowded documents have; these
+    pairs are listed, at most ``rare`` for a shingle of a document. Any others have only frequent
+    shingles in common, so a member with too few of those for the smallest set of its bucket is
+    similar to none. No similar pair is lost.
+    """
+    sized = rows.join(about.select("id", "n"), "id")
+    crowds = saved(sized.groupBy("band").agg(F.count("*").alias("members"), F.min("n").alias("least")).where(F.col("members") > crowd), "crowds")
+    if crowds.isEmpty():
+        return rows, None
+    inside = saved(sized.join(crowds.drop("members"), "band"), "crowded")
+    parts = sets.join(inside.select("id", "component").distinct(), "id").select("id", "component", F.explode("shingles").alias("shingle"))
+    seldom = parts.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= rare)
+    seldom = saved(parts.join(seldom, "shingle"), "rare-shingles")
+    a, b = (seldom.where("holders > 1").select("shingle", F.struct("id", "component").alias(x)) for x in "ab")
+    pairs = a.join(b, "shingle").where((F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")))
+    own = seldom.groupBy("id").agg(F.count("*").alias("seldom"))
+    frequent = F.col("n") - F.coalesce("seldom", F.lit(0))
+    other = F.greatest(F.col("least"), F.col("n") * percent / 100)
+    able = inside.join(own, "id", "left").where((100 + percent) * frequent >= percent * (F.col("n") + other))
+    left = rows.join(crowds, "band", "left_anti").select(rows.columns).union(able.select(rows.columns))
+    return saved(_mixed(left), "buckets"), saved(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
+
+
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, crowd: int = 64) -> DataFrame:
     """Group the documents (id, text) whose shingle sets overlap by ``percent`` of their union.
 
     Returns (id, n_shingles, component) for each row with an id; component is the smallest
     id reachable over links. Texts without words are linked with nothing. Rows that repeat
     an id count as one document. Equal sets are represented by their smallest id, so a
     group of copies costs one row in the search however large it is. Buckets get one centre
-    at first and sixteen times as many each time, until no link can be missing.
+    at first and sixteen times as many each time, until no link can be missing; those with
+    more than ``crowd`` members are thinned out after the first.
     """
     sketch = saved(sketches(docs.where("id is not null"), size), "sketches")
     key = ["set_a", "set_b", "n_shingles"]
@@ -138,13 +166,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
     wanted = split_by_id(docs.select("id", "text"), about, "id")[0].join(about, "id", "left_semi").dropDuplicates(["id"])
     sets = saved(shingle_sets(wanted, size), "shingle-sets")
     discard(found)
-    links, centres = None, 1
-    while links is None or not rows.isEmpty():
+    links, centres, others = None, 1, None
+    while links is None or others is not None or not rows.isEmpty():
         order = Window.partitionBy("band").orderBy(F.desc("weight"), F.hash("id"), "id")
         chosen = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= centres)
         chosen = saved(chosen.select("band", F.struct("id", "component").alias("c")), "centres")
         pairs = rows.join(chosen, "band").where(F.col("component") != F.col("c.component")).select(
             F.col("c.id").alias("a"), F.col("id").alias("b")).distinct()
+        pairs = pairs if others is None else pairs.union(others)
         found = saved(_similar(_may_be_similar(pairs, about, percent), sets, percent), "links")
         rest = rows.join(chosen.select("band", F.col("c.id").alias("id")), ["band", "id"], "left_anti")
         if links is None or not found.isEmpty():
@@ -153,7 +182,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5) ->
             rest = rest.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         rest = saved(_mixed(rest), "buckets")
         discard(rows, chosen)
-        rows = rest
+        rows, others = _thinned(rest, about, sets, percent, crowd) if centres == 1 else (rest, None)
         centres *= 16
     discard(rows, about, sets)
     groups = groups.withColumnRenamed("id", "rep")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ridgeline.llm.decontamination import drop_contaminated, find_passages
-from ridgeline.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from ridgeline.llm.near_duplicates import _thinned, drop_near_duplicates, near_duplicate_groups, shingle_sets
 from ridgeline.llm.repeats import remove_repeats, repeated_spans, repeated_suffixes
 
 _UPPER = {c: c + 32 for c in range(65, 91)}
@@ -29,6 +29,41 @@ def test_groups_match_all_pairs(docs, texts):
     assert {r.id: (r.n_shingles, r.component) for r in got} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_edited_copies_in_a_crowded_bucket_are_not_all_compared(spark):
+    # invented texts: copies of one text with few or many words changed, some of which share their changes
+    rng = np.random.default_rng(5)
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(n, name):
+        words = list(base)
+        for i in rng.choice(150, n, replace=False):
+            words[i] = f"{name}x{i}"
+        return words
+
+    texts = {i: edited(1, i) for i in range(60)} | {i: edited(7, i) for i in range(60, 100)}
+    texts |= {i + 40: texts[i][:-1] + ["end"] for i in range(60, 70)}
+    texts = {i: " ".join(t) for i, t in texts.items()}
+    sets = {i: shingle_set(t) for i, t in texts.items()}
+    group = {i: i for i in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    assert len(set(group.values())) > 10
+    assert {r.id: r.component for r in near_duplicate_groups(docs, crowd=8).collect()} == group
+
+    sets_ = shingle_sets(docs).cache()
+    rows = docs.select(F.lit(1).alias("band"), "id", F.lit(1).alias("weight"), F.when(F.col("id") < 60, 0).otherwise(F.col("id")).alias("component"))
+    left, pairs = _thinned(rows, sets_.select("id", F.size("shingles").alias("n")), sets_, 75, 8)
+    compared = {(r.a, r.b) for r in pairs.collect()}
+    stay = {r.id for r in left.collect()}
+    similar = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])}
+    assert all((a, b) in compared or {a, b} <= stay or max(a, b) < 60 for a, b in similar)
+    assert len(compared) < 100 and len([i for i in stay if i >= 60]) < 10
+
+
 def test_one_document_of_each_group_stays(docs, no_docs):
     repeated = docs.union(docs.where("doc_id = 1"))
     kept = drop_near_duplicates(repeated)
