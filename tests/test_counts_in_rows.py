@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridgeline.functions.text import counted, text_sentiment
 from ridgeline.operators import text as tx
 from ridgeline.plans import post_stream as P
+from ridgeline.plans import posts
 
 
 def test_items_are_counted_within_their_row(spark):
@@ -45,3 +46,15 @@ def test_windows_across_stretches_equal_brute_force_and_travel_once(spark):
     assert windows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     got = windows.select((F.unix_seconds("window_start") / 2).cast("int"), "word", "n", (F.col("window_end") - F.col("window_start")).alias("long")).collect()
     assert len(got) == len(want) and {(r[0], r.word): r.n for r in got} == want and {r.long for r in got} == {dt.timedelta(seconds=6)}
+
+
+def test_more_posts_make_more_tasks(spark, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(4 * cores).selectExpr("id AS post_id", "id AS user_id", "concat('text ', id) AS text")
+    rows.union(rows).write.parquet(str(tmp_path / "posts.parquet"))
+    monkeypatch.setattr(posts, "POSTS_PER_TASK", 2)
+    got = posts.distinct_posts(spark, str(tmp_path))
+    assert got.rdd.getNumPartitions() == 4 * cores + 1
+    assert sorted(r.post_id for r in got.collect()) == list(range(4 * cores))
+    monkeypatch.setattr(posts, "POSTS_PER_TASK", 50_000)
+    assert posts.distinct_posts(spark, str(tmp_path)).count() == 4 * cores
