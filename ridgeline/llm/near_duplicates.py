@@ -112,38 +112,49 @@ def _may_be_similar(pairs: DataFrame, about: DataFrame, percent: int) -> DataFra
 
 
 def _mixed(rows: DataFrame) -> DataFrame:
-    """The rows of those buckets whose members lie in several groups."""
-    mixed = rows.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    return rows.join(mixed.select("band"), "band", "left_semi")
+    """The rows of those buckets whose members lie in several groups; ``home`` is the group with the smallest id."""
+    mixed = rows.groupBy("band").agg(F.min("component").alias("home"), F.max("component").alias("y")).where("home < y")
+    return rows.drop("home").join(mixed.select("band", "home"), "band")
 
 
-def _thinned(rows: DataFrame, about: DataFrame, sets: DataFrame, percent: int, crowd: int, rare: int = 16) -> tuple[DataFrame, DataFrame | None]:
+def _within_reach(a: str, b: str, percent: int, rare: Column | int = 0) -> Column:
+    """Whether two sets can be similar that share ``rare`` shingles besides those counted as ``common`` in each."""
+    most = F.least(F.col(f"{a}.common"), F.col(f"{b}.common")) + rare
+    return (100 + percent) * most >= percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def _thinned(rows: DataFrame, about: DataFrame, sets: DataFrame, percent: int, crowd: int, rare: int = 48) -> tuple[DataFrame, DataFrame | None]:
     """``rows`` without members of crowded buckets that need not be compared there, and pairs (a, b) to compare instead.
 
     Two members may share a shingle that at most ``rare`` of the crowded documents have; these
-    pairs are listed, at most ``rare`` for a shingle of a document. Any others have only frequent
-    shingles in common, so a member with too few of those for the smallest set of its bucket is
-    similar to none. No similar pair is lost.
+    pairs are found by shingle, and listed if they share enough. Any others have only frequent
+    shingles in common, whose number becomes ``common``: a member with too few of those for the
+    smallest set of its bucket is similar to none. No similar pair is lost.
     """
-    sized = rows.join(about.select("id", "n"), "id")
-    crowds = saved(sized.groupBy("band").agg(F.count("*").alias("members"), F.min("n").alias("least")).where(F.col("members") > crowd), "crowds")
+    sized = rows.drop("n", "common").join(about.select("id", "n", F.col("n").alias("common")), "id")
+    crowds = sized.groupBy("band").agg(F.count("*").alias("members"), F.min("n").alias("least")).where(F.col("members") > crowd)
+    crowds = saved(crowds.drop("members"), "crowds")
     if crowds.isEmpty():
+        discard(crowds)
         return rows, None
-    inside = saved(sized.join(crowds.drop("members"), "band"), "crowded")
-    parts = sets.join(inside.select("id", "component").distinct(), "id").select("id", "component", F.explode("shingles").alias("shingle"))
+    inside = saved(sized.join(crowds, "band"), "crowded")
+    parts = sets.join(inside.select("id", "component", "n").distinct(), "id").select("id", "component", "n", F.explode("shingles").alias("shingle"))
     seldom = parts.groupBy("shingle").agg(F.count("*").alias("holders")).where(F.col("holders") <= rare)
     seldom = saved(parts.join(seldom, "shingle"), "rare-shingles")
-    a, b = (seldom.where("holders > 1").select("shingle", F.struct("id", "component").alias(x)) for x in "ab")
-    pairs = a.join(b, "shingle").where((F.col("a.id") < F.col("b.id")) & (F.col("a.component") != F.col("b.component")))
-    own = seldom.groupBy("id").agg(F.count("*").alias("seldom"))
-    frequent = F.col("n") - F.coalesce("seldom", F.lit(0))
+    own = saved(seldom.groupBy("id").agg(F.count("*").alias("seldom")), "rare-counts")
+    common = F.col("n") - F.coalesce("seldom", F.lit(0))
+    held = seldom.where("holders > 1").join(own, "id").select("shingle", F.struct("id", "component", "n", common.alias("common")).alias("a"))
+    pairs = held.join(held.withColumnRenamed("a", "b"), "shingle").where("a.id < b.id and a.component <> b.component")
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where(_within_reach("a", "b", percent, F.col("shared")))
+    pairs = saved(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")), "pairs")
     other = F.greatest(F.col("least"), F.col("n") * percent / 100)
-    able = inside.join(own, "id", "left").where((100 + percent) * frequent >= percent * (F.col("n") + other))
-    left = rows.join(crowds, "band", "left_anti").select(rows.columns).union(able.select(rows.columns))
-    return saved(_mixed(left), "buckets"), saved(pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct(), "pairs")
+    able = inside.join(own, "id", "left").withColumn("common", common).where((100 + percent) * F.col("common") >= percent * (F.col("n") + other))
+    left = saved(_mixed(sized.join(crowds, "band", "left_anti").select(sized.columns).union(able.select(sized.columns))), "buckets")
+    discard(crowds, inside, seldom, own)
+    return left, pairs
 
 
-def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, crowd: int = 64) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, crowd: int = 32) -> DataFrame:
     """Group the documents (id, text) whose shingle sets overlap by ``percent`` of their union.
 
     Returns (id, n_shingles, component) for each row with an id; component is the smallest
@@ -151,7 +162,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, cro
     an id count as one document. Equal sets are represented by their smallest id, so a
     group of copies costs one row in the search however large it is. Buckets get one centre
     at first and sixteen times as many each time, until no link can be missing; those with
-    more than ``crowd`` members are thinned out after the first.
+    more than ``crowd`` members are thinned out after the first. Members outside a bucket's
+    home group become centres first, so that a large group is never compared with itself.
     """
     sketch = saved(sketches(docs.where("id is not null"), size), "sketches")
     key = ["set_a", "set_b", "n_shingles"]
@@ -161,19 +173,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, cro
     shared = members.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     found = saved(members.join(shared, "band"), "buckets")
     weight = found.groupBy("id").agg(F.sum("members").alias("weight"))
-    rows = saved(found.drop("members").join(weight, "id").withColumn("component", F.col("id")), "buckets")
     about = saved(unique.select(F.col("rep").alias("id"), F.col("n_shingles").alias("n"), "parity").join(weight, "id", "left_semi"), "parities")
+    rows = found.drop("members").join(weight, "id").join(about.select("id", "n"), "id")
+    rows = saved(rows.select("*", F.col("n").alias("common"), F.col("id").alias("component"), F.lit(None).cast(rows.schema["id"].dataType).alias("home")), "buckets")
     wanted = split_by_id(docs.select("id", "text"), about, "id")[0].join(about, "id", "left_semi").dropDuplicates(["id"])
     sets = saved(shingle_sets(wanted, size), "shingle-sets")
     discard(found)
     links, centres, others = None, 1, None
     while links is None or others is not None or not rows.isEmpty():
-        order = Window.partitionBy("band").orderBy(F.desc("weight"), F.hash("id"), "id")
+        order = Window.partitionBy("band").orderBy(F.col("component").eqNullSafe(F.col("home")), F.desc("weight"), F.hash("id"), "id")
         chosen = rows.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= centres)
-        chosen = saved(chosen.select("band", F.struct("id", "component").alias("c")), "centres")
-        pairs = rows.join(chosen, "band").where(F.col("component") != F.col("c.component")).select(
-            F.col("c.id").alias("a"), F.col("id").alias("b")).distinct()
-        pairs = pairs if others is None else pairs.union(others)
+        chosen = saved(chosen.select("band", F.struct("id", "component", "n", "common").alias("c")), "centres")
+        member = rows.select("band", F.struct("id", "component", "n", "common").alias("m"))
+        pairs = member.join(chosen, "band").where((F.col("m.component") != F.col("c.component")) & _within_reach("m", "c", percent))
+        pairs = pairs.select(F.least("m.id", "c.id").alias("a"), F.greatest("m.id", "c.id").alias("b"))
+        pairs = (pairs if others is None else pairs.union(others)).distinct()
         found = saved(_similar(_may_be_similar(pairs, about, percent), sets, percent), "links")
         rest = rows.join(chosen.select("band", F.col("c.id").alias("id")), ["band", "id"], "left_anti")
         if links is None or not found.isEmpty():
@@ -182,7 +196,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, size: int = 5, cro
             rest = rest.drop("component").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         rest = saved(_mixed(rest), "buckets")
         discard(rows, chosen)
+        if others is not None:
+            discard(others)
         rows, others = _thinned(rest, about, sets, percent, crowd) if centres == 1 else (rest, None)
+        if rows is not rest:
+            discard(rest)
         centres *= 16
     discard(rows, about, sets)
     groups = groups.withColumnRenamed("id", "rep")

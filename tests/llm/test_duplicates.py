@@ -5,6 +5,7 @@ import re
 import numpy as np
 from pyspark.sql import functions as F
 
+from ridgeline.llm import near_duplicates
 from ridgeline.llm.decontamination import drop_contaminated, find_passages
 from ridgeline.llm.near_duplicates import _thinned, drop_near_duplicates, near_duplicate_groups, shingle_sets
 from ridgeline.llm.repeats import remove_repeats, repeated_spans, repeated_suffixes
@@ -64,6 +65,23 @@ def test_edited_copies_in_a_crowded_bucket_are_not_all_compared(spark):
     assert len(compared) < 100 and len([i for i in stay if i >= 60]) < 10
 
 
+def test_a_large_group_is_not_compared_with_copies_just_beyond_reach(spark, monkeypatch):
+    # invented texts: copies of one text with one changed word, and others with so many that they are linked with nothing
+    base = [f"w{i}" for i in range(150)]
+
+    def edited(places, name):
+        return " ".join(f"{name}x{i}" if i in places else w for i, w in enumerate(base))
+
+    texts = {0: " ".join(base), 1: " ".join(base[:142])} | {i: edited({i}, i) for i in range(2, 102)}
+    texts |= {i: edited({1, *range(i % 20 + 10, 150, 33)[:4]}, i) for i in range(102, 142)}
+    compared = []
+    bound = near_duplicates._may_be_similar
+    monkeypatch.setattr(near_duplicates, "_may_be_similar", lambda pairs, *rest: compared.append(pairs.count()) or bound(pairs, *rest))
+    got = near_duplicate_groups(spark.createDataFrame(list(texts.items()), "id long, text string"))
+    assert {r.id: r.component for r in got.collect()} == {i: 0 if i < 102 else i for i in texts}
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_one_document_of_each_group_stays(docs, no_docs):
     repeated = docs.union(docs.where("doc_id = 1"))
     kept = drop_near_duplicates(repeated)
