topic_naive_bayes_model: join documents and terms once, then sum counts per class

Symptom: fitting the model shuffled 1343 MB and read back 1602 MB for 0.06 GB of posts, at 2849 CPU seconds a GB.
Evidence: the stages show the posts shuffled again for every use of the labels, and all 8.4 million term counts shuffled by term and by post to get their weights.
Fix: each count carries its post's labels into the checkpoint; counts are summed per class and term first, and only the sums meet the IDF, which gives the same weights since a term has one IDF.
Effect: at 1 GB of input CPU 2390 -> 682 s, shuffle 12.01 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 0.52 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 571 -> 242 MB; at 6 GB of input CPU 10816 -> 3835 s, shuffle 69.61 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 15.68 -> 3.14 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 438 -> 403 MB; with hot keys, at 1 GB of input CPU 2325 -> 769 s, shuffle 12.01 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 2.60 -> 0.52 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 571 -> 242 MB.

@@ -47,28 +47,24 @@ def fit(rows: DataFrame, term_rows: DataFrame, id_col: str, smoothing: float = 1
     term are left out. IDF counts the distinct documents of the training rows. ``classes``
     are part of the model even where no row has them.
     """
-    tf = term_rows.join(rows.select(id_col).distinct(), id_col, "left_semi")
-    if "tf" not in tf.columns:
-        tf = tx.term_frequencies(tf, id_col)
-    # the counts feed the IDF, the weights, the vocabulary and every class sum; a reliable
-    # checkpoint computes them once and cuts the lineage back to the raw documents
-    tf = tf.checkpoint()
+    tf = term_rows if "tf" in term_rows.columns else tx.term_frequencies(term_rows, id_col)
+    # every count carries its document's labels, so that documents and their terms meet once; a reliable
+    # checkpoint computes the counts once and cuts the lineage back to the raw documents
+    labels_of = rows.groupBy(id_col).agg(F.collect_list("label").alias("labels"))
+    tf = tf.join(labels_of, id_col).checkpoint()
     idf = tx.idf_table(tf, id_col).checkpoint()
-    weights = tx.tfidf(tf, idf, id_col)
-    docs = weights.select(id_col).distinct()
-    train = rows.join(docs, id_col, "left_semi")
-    per_label = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
-    label_names = sorted({r["label"] for r in per_label.select("label").collect()} | set(classes))
-    n_classes = len(label_names)
-    total = train.count()
-    names = rows.sparkSession.createDataFrame([(n,) for n in label_names], "label string")
-    labels = names.join(per_label, "label", "left").fillna(0, ["n_c"]).select(
-        "label",
-        (F.array_position(F.lit(label_names), F.col("label")) - 1).cast("int").alias("label_index"),
-        F.ln((F.col("n_c") + smoothing) / F.lit(total + n_classes * smoothing)).alias("log_prior"),
-    )
-    w_ct = train.join(weights, id_col).groupBy("label", "term").agg(F.sum("weight").alias("w_ct"))
-    vocab = weights.select("term").distinct()
+    docs = tf.where(F.col("term").isNotNull()).select(id_col, "labels").distinct()
+    per_label = docs.select(F.explode("labels").alias("label")).groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
+    n_c = {r["label"]: r["n_c"] for r in per_label.collect()}
+    label_names = sorted({*n_c, *classes})
+    total, n_classes = sum(n_c.values()), len(label_names)
+    labels = rows.sparkSession.createDataFrame(
+        [(name, i, n_c.get(name, 0)) for i, name in enumerate(label_names)], "label string, label_index int, n_c bigint"
+    ).select("label", "label_index", F.ln((F.col("n_c") + smoothing) / F.lit(total + n_classes * smoothing)).alias("log_prior"))
+    # a term has one IDF, so the sum of its weights over a class is the weight of its summed counts
+    class_tf = tf.select(F.explode("labels").alias("label"), "term", "tf").groupBy("label", "term").agg(F.sum("tf").alias("tf"))
+    w_ct = tx.tfidf(class_tf, idf, "label").select("label", "term", F.col("weight").alias("w_ct"))
+    vocab = idf.select("term").where(F.col("term").isNotNull())
     v = vocab.count()
     grid = vocab.select("term", F.explode(F.lit(label_names)).alias("label"))
     full = grid.join(w_ct, ["label", "term"], "left").fillna(0.0, ["w_ct"])

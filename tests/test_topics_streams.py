@@ -1,3 +1,4 @@
+import math
 import tempfile
 
 import pytest
@@ -43,7 +44,6 @@ def test_naive_bayes_matches_hand_computation(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (3, "a")], "post_id long, label string")
     texts = spark.createDataFrame([(1, "apple apple pear"), (2, "apple kiwi"), (3, "plum plum kiwi")], "post_id long, text string")
     model = T.fit_topic_model(rows, texts)
-    import math
     n = 3
     idf = {t: math.log((n + 1) / (d + 1)) for t, d in {"apple": 2, "pear": 1, "kiwi": 2, "plum": 1}.items()}
     w = {1: {"apple": 2 * idf["apple"], "pear": idf["pear"]}, 2: {"apple": idf["apple"], "kiwi": idf["kiwi"]},
@@ -61,6 +61,29 @@ def test_naive_bayes_matches_hand_computation(spark):
     assert set(pred) == {1, 2, 3}
 
 
+def test_a_fitted_model_does_not_read_its_documents_again(spark, tmp_path):
+    spark.createDataFrame([(1, "a", "apple pear"), (2, "b", "kiwi")], "post_id long, label string, text string").write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    model = T.fit_topic_model(rows, rows.select("post_id", "text").distinct())
+    assert [table.inputFiles() for table in (model.idf, model.labels, model.likelihood)] == [[], [], []]
+
+
+def test_model_with_repeated_rows_and_missing_ids_texts_and_terms(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (3, "b"), (4, "b"), (None, "b"), (9, "c")], "post_id long, label string")
+    terms = spark.createDataFrame([(1, "apple", 2), (2, "apple", 1), (2, "kiwi", 1), (3, None, 1), (None, "plum", 5), (7, "fig", 1)],
+                                  "post_id long, term string, tf long")
+    model = nb.fit(rows, terms, "post_id")
+    # three documents count for the IDF, the one without a usable term for no class; a row that comes twice counts twice
+    assert {(r.term, r.df, r.n_docs) for r in model.idf.collect()} == {("apple", 2, 3), ("kiwi", 1, 3), (None, 1, 3)}
+    priors = {r.label: (r.label_index, r.log_prior) for r in model.labels.collect()}
+    assert priors == {"a": (0, pytest.approx(math.log(3 / 5))), "b": (1, pytest.approx(math.log(2 / 5)))}
+    apple, kiwi = math.log(4 / 3), math.log(4 / 2)
+    weights = {("a", "apple"): 4 * apple, ("a", "kiwi"): 0.0, ("b", "apple"): apple, ("b", "kiwi"): kiwi}
+    total = {"a": 4 * apple, "b": apple + kiwi}
+    assert {(r.label, r.term): r.log_likelihood for r in model.likelihood.collect()} == {
+        (c, t): pytest.approx(math.log((w + 1) / (total[c] + 2))) for (c, t), w in weights.items()}
+
+
 def test_topic_classifier_beats_majority(spark, medium):
     rows = T.topic_classifier_training(spark, medium).collect()
     acc = sum(r.label == r.prediction for r in rows) / len(rows)
