windowed_word_counts: sort a task's counts instead of holding all its windows

Symptom: with 1.7 GB of heap for six tasks, counting the windows of 757,500 posts spilled 820 MB to disk.
Evidence: Spark's event log shows 378 MB of working memory in a task that sums windows and 319 MB in one that counts words; each filled two hash tables, the first with three windows per count, the second with all posts of several hours.
Fix: a word's counts are sorted by time and summed over the slots ahead, so no windows are held; posts are dealt by ranges of time, 10,000 to a task, so a busy hour is shared out.
Effect: at 1 GB of input CPU 2101 -> 2115 s, shuffle 3.88 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 5.39 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 839 -> 436 MB; at 6 GB of input CPU 8632 -> 6714 s, shuffle 20.93 -> 21.51 GB, spill 6.78 -> 0.00 GB, read 19.85 -> 29.84 GB, longest task 44 -> 25 s, peak JVM execution memory of a task 1208 -> 336 MB; with hot keys, at 1 GB of input CPU 2179 -> 1565 s, shuffle 3.88 -> 3.97 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 5.39 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 839 -> 436 MB.

@@ -74,7 +74,7 @@ LATE_SECONDS = 36 * 3600
 STRETCH = 300
 ROWS_PER_TASK = 500_000
 #: Posts whose words a task counts.
-POSTS_PER_TASK = 50_000
+POSTS_PER_TASK = 10_000
 PARTIAL_SCHEMA = T.StructType([
     T.StructField("slot", T.LongType()), T.StructField("word", T.StringType()), T.StructField("n", T.LongType()),
     T.StructField("day", T.LongType()),
@@ -86,12 +86,12 @@ def slot_partials(posts: DataFrame) -> DataFrame:
 
     Sliding windows are sums of three consecutive slots, so partial counts never need
     to be kept per window: late posts just add partials for their own slots. Posts travel
-    to a task per hour of activity before they are split: few files, and no task holds a day.
+    before they are split, each task getting one stretch of time with its share of the posts:
+    few files, and a task only holds the words of so many posts.
     """
     slot = F.floor(F.unix_micros("ts") / (SLOT_SECONDS * 1_000_000)).cast("bigint")
-    by_hour = posts.select(slot.alias("slot"), "text").withColumn("hour", F.floor(F.col("slot") * SLOT_SECONDS / 3600)).repartition(
-        posts.count() // POSTS_PER_TASK + 1, "hour")
-    return by_hour.select("hour", "slot", F.explode(tf.space_tokens("text")).alias("word")).groupBy("hour", "slot", "word").agg(
+    by_time = posts.select(slot.alias("slot"), "text").repartitionByRange(posts.count() // POSTS_PER_TASK + 1, "slot")
+    return by_time.select("slot", F.explode(tf.space_tokens("text")).alias("word")).groupBy("slot", "word").agg(
         F.count(F.lit(1)).alias("n")
     ).select("slot", "word", "n", F.floor(F.col("slot") * SLOT_SECONDS / 86400).cast("bigint").alias("day"))
 
@@ -100,7 +100,9 @@ def windows_from_partials(partials: DataFrame) -> DataFrame:
     """stretch, window_start, window_end, word, n: each slot's counts added to the three windows that hold it.
 
     Counts travel once, to the task of their ten-minute stretch of time (those at its border
-    to two), and are added to their windows there.
+    to two), and are added to their windows there. In order of time, the first slot of a word
+    in a window has the window's other counts ahead of it, so a task sorts its counts and
+    never holds its windows.
     """
     def stretch(window: Column) -> Column:
         return F.floor(window / STRETCH).cast("bigint")
@@ -108,8 +110,13 @@ def windows_from_partials(partials: DataFrame) -> DataFrame:
     first = F.col("slot") - (SLOTS_PER_WINDOW - 1)
     dealt = partials.select("slot", "word", "n", F.explode(F.array_distinct(F.array(stretch(first), stretch(F.col("slot"))))).alias("stretch"))
     dealt = dealt.repartition(partials.count() // ROWS_PER_TASK + 1, "stretch")
-    w = dealt.select("stretch", F.explode(F.sequence(first, F.col("slot"))).alias("w"), "word", "n").where(
-        stretch(F.col("w")) == F.col("stretch")).groupBy("stretch", "w", "word").agg(F.sum("n").alias("n"))
+    by_word = Window.partitionBy("stretch", "word").orderBy("slot")
+    # the windows that start at the slot, one slot earlier and so on reach ever less far ahead
+    sums = F.array(*[F.sum("n").over(by_word.rangeBetween(0, ahead)) for ahead in reversed(range(SLOTS_PER_WINDOW))])
+    w = dealt.select("stretch", "slot", "word", F.lag("slot").over(by_word).alias("before"), sums.alias("sums")).select(
+        "stretch", "slot", "word", "before", F.posexplode("sums").alias("back", "n")
+    ).withColumn("w", F.col("slot") - F.col("back")).where(
+        (stretch(F.col("w")) == F.col("stretch")) & (F.col("before").isNull() | (F.col("w") > F.col("before"))))
     start = F.timestamp_seconds(F.col("w") * SLOT_SECONDS)
     return w.select(
         "stretch", start.alias("window_start"), (start + F.make_interval(secs=F.lit(SLOT_SECONDS * SLOTS_PER_WINDOW))).alias("window_end"),

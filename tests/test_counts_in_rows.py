@@ -48,6 +48,24 @@ def test_windows_across_stretches_equal_brute_force_and_travel_once(spark):
     assert len(got) == len(want) and {(r[0], r.word): r.n for r in got} == want and {r.long for r in got} == {dt.timedelta(seconds=6)}
 
 
+def test_windows_add_up_slots_that_several_batches_counted_and_hold_no_table(spark):
+    rows = [(5, "x", 1), (5, "x", 2), (6, "x", 4), (9, "x", 8), (5, "y", 16), (None, "x", 32)]
+    windows = P.windows_from_partials(spark.createDataFrame(rows, "slot long, word string, n long"))
+    assert "Aggregate" not in windows._jdf.queryExecution().executedPlan().toString()
+    got = windows.select((F.unix_seconds("window_start") / 2).cast("int"), "word", "n").collect()
+    assert sorted(map(tuple, got)) == [
+        (3, "x", 3), (3, "y", 16), (4, "x", 7), (4, "y", 16), (5, "x", 7), (5, "y", 16), (6, "x", 4), (7, "x", 8), (8, "x", 8), (9, "x", 8)]
+
+
+def test_posts_of_a_busy_hour_are_counted_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(P, "POSTS_PER_TASK", 4)
+    df = spark.range(40).selectExpr("timestamp_seconds(id div 2 * 2) AS ts", "if(id = 7, null, 'so  so it is') AS text")
+    got = P.slot_partials(df).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.task for r in got}) > 4 and {r.day for r in got} == {0}
+    assert {(r.slot, r.word): r.n for r in got} == {
+        (s, w): n // (2 if s == 3 else 1) for s in range(20) for w, n in (("so", 4), ("it", 2), ("is", 2))}
+
+
 def test_more_posts_make_more_tasks(spark, tmp_path, monkeypatch):
     cores = spark.sparkContext.defaultParallelism
     rows = spark.range(4 * cores).selectExpr("id AS post_id", "id AS user_id", "concat('text ', id) AS text")
